@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -36,8 +37,10 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, pd.Timestamp):
