@@ -147,12 +147,16 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
     state_dir = state_dir or new_run_dir(spark, "upsert_contact_master")
     log_path = f"{state_dir}/log"
 
-    sheet_batches = distributed_rank(t.sheets.select("sheet_id"), ["sheet_id"], "_rank")
-    n_sheets = t.sheets.count()
-    per_batch = max(1, -(-n_sheets // batches))
-    sheet_batches = sheet_batches.select(
-        "sheet_id", ((F.col("_rank") - 1) / per_batch).cast("int").alias("batch")
-    )
+    plan_path = f"{state_dir}/batches"
+    try:
+        sheet_batches = spark.read.parquet(plan_path)
+    except Exception:
+        ranked = distributed_rank(t.sheets.select("sheet_id"), ["sheet_id"], "_rank")
+        per_batch = max(1, -(-t.sheets.count() // batches))
+        ranked.select(
+            "sheet_id", ((F.col("_rank") - 1) / per_batch).cast("int").alias("batch")
+        ).write.parquet(plan_path)
+        sheet_batches = spark.read.parquet(plan_path)
     batch_ids = sorted(r.batch for r in sheet_batches.select("batch").distinct().collect())
 
     try:
@@ -164,8 +168,7 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
         if b in applied:
             continue
         ids = sheet_batches.where(F.col("batch") == b).select("sheet_id")
-        rows = t.contact_rows.join(F.broadcast(ids) if n_sheets < 1_000_000 else ids,
-                                   "sheet_id", "left_semi")
+        rows = t.contact_rows.join(broadcast_if_small(ids), "sheet_id", "left_semi")
         passing = C.passing_rows(rows, lists)
         rejected = rows.join(passing.select("row_id"), "row_id", "left_anti")
         rejected.write.parquet(f"{state_dir}/quarantine/batch={b}")
