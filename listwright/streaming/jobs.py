@@ -29,10 +29,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def landing_stream(spark: SparkSession, folder: str, table: str = "contact_rows",
                    max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files that land in `folder`, with `table`'s schema."""
+    """A stream of the Parquet files that land in `folder` (subfolders
+    included, e.g. one per upload), read with `table`'s schema."""
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
 
