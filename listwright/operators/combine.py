@@ -90,3 +90,8 @@ def refine_workbooks(rows: DataFrame, sheets: DataFrame, formats: tuple[str, ...
         *[F.col("_addr").alias(c) if c == "email" else F.col(c) for c in cols], "file_id"
     )
     return refined, failed
+
+
+def dedupe_first(rows: DataFrame, key: Column, order: str = "row_id") -> DataFrame:
+    """The first row per key value in `order`; null keys form one group."""
+    return keep_first(rows.withColumn("_key", key), ["_key"], [order]).drop("_key")

@@ -311,3 +311,33 @@ SELECT l.a AS email, l.row_id, l.first_name, l.last_name, l.phone, l.company, l.
        l.opened, l.amount, g.first_row_id, g.rows, g.first_received_at, g.last_received_at
 FROM last l JOIN agg g USING (a)
 """
+
+
+def dedupe_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact list with exact duplicate addresses removed: the first row
+    (list order) per raw address survives, all null addresses as one group."""
+    rows = Tables(spark, tables_dir).contact_rows
+    return K.dedupe_first(rows, F.col("email"))
+
+
+def dedupe_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact list deduplicated on the stripped, lower-cased address; the
+    first row survives with its address stripped but its case kept."""
+    rows = Tables(spark, tables_dir).contact_rows
+    from listwright.functions.text import strip_ws
+
+    out = K.dedupe_first(rows, F.lower(strip_ws("email")))
+    return out.withColumn("email", strip_ws("email")).select(*rows.columns)
+
+
+DEDUPE_EXACT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY row_id) AS rn FROM contact_rows
+) WHERE rn = 1
+"""
+
+DEDUPE_CASE_INSENSITIVE_SQL = f"""
+SELECT {contact_cols_with(f"trim(email, {WS})")} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {norm('email')} ORDER BY row_id) AS rn FROM contact_rows
+) WHERE rn = 1
+"""
