@@ -29,7 +29,7 @@ from listwright.functions.text import (
     normalize_address,
     strip_ws,
 )
-from listwright.operators.common import broadcast_if_small, keep_first
+from listwright.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small, keep_first
 
 STAGES = ("empty", "duplicate", "format", "disposable", "role", "no_mx")
 
@@ -63,10 +63,35 @@ def mx_domains(dns_records: DataFrame) -> DataFrame:
     )
 
 
-def _list_of(lists: DataFrame, kind: str, name: str) -> DataFrame:
-    return broadcast_if_small(
-        lists.where(F.col("kind") == kind).select(F.col("value").alias(name)).distinct()
-    )
+# Most values a block list may hold to be applied as an in-memory set on
+# every executor; longer lists are joined instead.
+LITERAL_LIST_MAX = 10_000
+
+
+def split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(disposable domains as `_disp`, role names as `_role`), both broadcast
+    when one count proves the lists small."""
+    disp = lists.where(F.col("kind") == "disposable").select(F.col("value").alias("_disp")).distinct()
+    role = lists.where(F.col("kind") == "role").select(F.col("value").alias("_role")).distinct()
+    n = lists.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n <= BROADCAST_MAX_ROWS:
+        return F.broadcast(disp), F.broadcast(role)
+    return disp, role
+
+
+def literal_lists(lists: DataFrame) -> tuple[list[str], list[str]] | None:
+    """The disposable domains and role names as Python lists when one collect
+    proves them at most `LITERAL_LIST_MAX` values; otherwise None."""
+    got = lists.select("kind", "value").limit(LITERAL_LIST_MAX + 1).collect()
+    if len(got) > LITERAL_LIST_MAX:
+        return None
+    disp = sorted({r.value for r in got if r.kind == "disposable" and r.value is not None})
+    role = sorted({r.value for r in got if r.kind == "role" and r.value is not None})
+    return disp, role
+
+
+def _in(c: Column, values: list[str]) -> Column:
+    return c.isin(*values) if values else F.lit(False)
 
 
 def address_stage(keys: DataFrame, lists: DataFrame, mx: DataFrame | None = None,
@@ -74,13 +99,18 @@ def address_stage(keys: DataFrame, lists: DataFrame, mx: DataFrame | None = None
     """Add `stage` to rows of distinct non-empty addresses: the address-level
     verdict format, disposable, role, no_mx or kept."""
     fmt_ok = matches_email_format(col)
-    disp = _list_of(lists, "disposable", "_disp")
-    role = _list_of(lists, "role", "_role")
-    out = (
-        keys.withColumn("_fmt", fmt_ok)
-        .join(disp, after_at(col) == F.col("_disp"), "left")
-        .join(role, local_part(col) == F.col("_role"), "left")
-    )
+    small = literal_lists(lists)
+    if small is not None:
+        out = keys.withColumn("_fmt", fmt_ok).withColumn(
+            "_disp", F.when(_in(after_at(col), small[0]), F.lit(1))
+        ).withColumn("_role", F.when(_in(local_part(col), small[1]), F.lit(1)))
+    else:
+        disp, role = split_lists(lists)
+        out = (
+            keys.withColumn("_fmt", fmt_ok)
+            .join(disp, after_at(col) == F.col("_disp"), "left")
+            .join(role, local_part(col) == F.col("_role"), "left")
+        )
     stage = (
         F.when(~F.col("_fmt"), F.lit("format"))
         .when(F.col("_disp").isNotNull(), F.lit("disposable"))
@@ -102,16 +132,44 @@ def passing_rows(rows: DataFrame, lists: DataFrame, mx: DataFrame | None = None,
     """
     keyed = rows.withColumn("a", normalize_address(email_col))
     keyed = keyed.where(~is_empty_address("a") & matches_email_format("a"))
-    keyed = keyed.join(_list_of(lists, "disposable", "_disp"),
-                       after_at("a") == F.col("_disp"), "left_anti")
-    keyed = keyed.join(_list_of(lists, "role", "_role"), local_part("a") == F.col("_role"),
-                       "left_anti")
+    small = literal_lists(lists)
+    if small is not None:
+        keyed = keyed.where(~_in(after_at("a"), small[0]) & ~_in(local_part("a"), small[1]))
+    else:
+        disp, role = split_lists(lists)
+        keyed = keyed.join(disp, after_at("a") == F.col("_disp"), "left_anti")
+        keyed = keyed.join(role, local_part("a") == F.col("_role"), "left_anti")
     if mx is not None:
         keyed = keyed.join(broadcast_if_small(mx), after_at("a") == F.col("mx_domain"),
                            "left_semi")
     return keyed
 
 
+def row_checks(rows: DataFrame, lists: DataFrame, email_col: str = "email") -> DataFrame:
+    """Rows with `a` (normalized address) and `check`: the first address-level
+    check the row fails (empty, format, disposable, role), null when it passes.
+
+    One pass with broadcast lookups; passing and failing rows are two filters
+    of the same result.
+    """
+    keyed = rows.withColumn("a", normalize_address(email_col))
+    small = literal_lists(lists)
+    if small is not None:
+        keyed = keyed.withColumn("_disp", F.when(_in(after_at("a"), small[0]), F.lit(1))).withColumn(
+            "_role", F.when(_in(local_part("a"), small[1]), F.lit(1)))
+    else:
+        disp, role = split_lists(lists)
+        keyed = keyed.join(disp, after_at("a") == F.col("_disp"), "left").join(
+            role, local_part("a") == F.col("_role"), "left")
+    check = (
+        F.when(is_empty_address("a"), F.lit("empty"))
+        .when(~matches_email_format("a"), F.lit("format"))
+        .when(F.col("_disp").isNotNull(), F.lit("disposable"))
+        .when(F.col("_role").isNotNull(), F.lit("role"))
+    )
+    return keyed.withColumn("check", check).drop("_disp", "_role")
+
+
 def clean(rows: DataFrame, lists: DataFrame, mx: DataFrame | None = None,
           email_col: str = "email", order: list[str] | None = None) -> DataFrame:
     """Survivors of the cleaning stages, one per normalized address.

@@ -42,23 +42,27 @@ def star_edges(keys: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component): the smallest node id of each node's component."""
+    """(id, component): the smallest node id of each node's component.
+
+    Labels only ever decrease, so a round changed nothing exactly when the
+    sum of labels did not move; that check is one aggregate, not a join.
+    """
     labels = cut_lineage(nodes.select(F.col("id"), F.col("id").alias("label")))
     edges = cut_lineage(edges)
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         via = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
         )
         hop = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
-        parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
-        jumped = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        for _jump in range(2):
+            parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
+            hop = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
+        labels = cut_lineage(hop)
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))

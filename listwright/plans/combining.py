@@ -169,10 +169,10 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
             continue
         ids = sheet_batches.where(F.col("batch") == b).select("sheet_id")
         rows = t.contact_rows.join(broadcast_if_small(ids), "sheet_id", "left_semi")
-        passing = C.passing_rows(rows, lists)
-        rejected = rows.join(passing.select("row_id"), "row_id", "left_anti")
-        rejected.write.parquet(f"{state_dir}/quarantine/batch={b}")
-        part = MS.partials(passing, ["row_id"])
+        checked = C.row_checks(rows, lists)
+        checked.where(F.col("check").isNotNull()).drop("a").withColumnRenamed(
+            "check", "reason").write.parquet(f"{state_dir}/quarantine/batch={b}")
+        part = MS.partials(checked.where(F.col("check").isNull()), ["row_id"])
         if current is not None:
             part = MS.combine_partials(spark.read.parquet(applied[current]), part)
         path = f"{state_dir}/master/v={b}"

@@ -95,8 +95,11 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.base_dir, name)
+        return self._read[name]

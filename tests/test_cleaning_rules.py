@@ -113,3 +113,16 @@ def test_missing_address_column_fails(spark):
     df = spark.createDataFrame([(1, "a@x.io")], "row_id BIGINT, mail STRING")
     with pytest.raises(ValueError):
         C.clean(df, C.block_lists(spark))
+
+
+def test_long_block_lists_take_the_join_path(spark, monkeypatch):
+    lists = C.block_lists(spark)
+    rows = _rows(spark)
+    small = sorted(C.cleaning_outcomes(rows, lists).collect())
+    small_clean = sorted(C.clean(rows, lists).collect())
+    monkeypatch.setattr(C, "LITERAL_LIST_MAX", 0)
+    assert C.literal_lists(lists) is None
+    assert sorted(C.cleaning_outcomes(rows, lists).collect()) == small
+    assert sorted(C.clean(rows, lists).collect()) == small_clean
+    checked = {r.row_id: r.check for r in C.row_checks(rows, lists).collect()}
+    assert checked[13] == "disposable" and checked[15] == "role" and checked[1] is None
