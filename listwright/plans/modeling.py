@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listwright.functions.headers import resolve_column
 from listwright.operators import ml as ML
 from listwright.plans.sql_common import WS
-from listwright.session import shared_dir
+from listwright.session import new_run_dir, shared_dir
 from listwright.sources.files import address_lines
 from listwright.sources.tables import Tables
 
@@ -74,18 +74,25 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.classification_report(test, "label", "prediction")
 
 
-def _model(spark: SparkSession, tables_dir: str):
+def _model(spark: SparkSession, tables_dir: str, train_if_missing: bool):
     root = model_root(spark, tables_dir)
     try:
         return ML.load_model(spark, root)
     except FileNotFoundError:
+        if not train_if_missing:
+            raise
         _train(spark, tables_dir)
         return ML.load_model(spark, root)
 
 
-def predict_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid or Invalid for every non-blank pasted line, by the saved model."""
-    model, codes = _model(spark, tables_dir)
+def predict_validity(spark: SparkSession, tables_dir: str,
+                     train_if_missing: bool = True) -> DataFrame:
+    """Valid or Invalid for every non-blank pasted line, by the saved model.
+
+    With `train_if_missing` off, a missing model raises FileNotFoundError
+    naming the folder searched; otherwise the model is trained first.
+    """
+    model, codes = _model(spark, tables_dir, train_if_missing)
     lines = address_lines(Tables(spark, tables_dir).pasted_lines, "line", "email")
     feats = ML.encode_domains(ML.features(lines), codes)
     scored = ML.predict(model, feats)
@@ -93,16 +100,21 @@ def predict_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ML.verdict().alias("verdict"))
 
 
-def score_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid or Invalid for every distinct raw address of the contact list."""
-    model, codes = _model(spark, tables_dir)
+def score_contact_list(spark: SparkSession, tables_dir: str,
+                       train_if_missing: bool = True) -> DataFrame:
+    """Valid or Invalid for every distinct raw address of the contact list;
+    the verdict table is written and returned."""
+    model, codes = _model(spark, tables_dir, train_if_missing)
     addrs = Tables(spark, tables_dir).contact_rows.select("email").where(
         F.col("email").isNotNull()
     ).distinct()
     feats = ML.encode_domains(ML.features(addrs), codes)
-    return ML.predict(model, feats).select(
+    verdicts = ML.predict(model, feats).select(
         "email", "email_length", "domain", "prediction", ML.verdict().alias("verdict")
     )
+    out = new_run_dir(spark, "score_contact_list")
+    verdicts.write.parquet(f"{out}/verdicts")
+    return spark.read.parquet(f"{out}/verdicts")
 
 
 def scan_address_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

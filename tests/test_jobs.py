@@ -285,3 +285,11 @@ def test_upsert_rerun_leaves_master_unchanged(spark, sf0001, tmp_path):
 def test_contact_columns_declared():
     assert CONTACT_COLUMNS[:4] == ["row_id", "sheet_id", "row_idx", "email"]
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_prediction_needs_a_saved_model(spark, sf0001, tmp_path, monkeypatch):
+    from listwright.plans import modeling
+
+    monkeypatch.setattr(modeling, "model_root", lambda s, d: str(tmp_path / "none"))
+    with pytest.raises(FileNotFoundError):
+        modeling.predict_validity(spark, sf0001, train_if_missing=False)
