@@ -28,17 +28,18 @@ def contact_keys(rows: DataFrame, id_col: str = "row_id", min_phone_digits: int
     return rows.select(
         F.col(id_col).alias("id"),
         F.explode(F.array(addr_key("email"), addr_key("alt_email"), phone_key)).alias("key"),
-    ).where(F.col("key").isNotNull()).distinct()
+    ).where(F.col("key").isNotNull())
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) tying every row of a key to the key's
-    smallest row; the minimum is a partial aggregate, so hot keys are cheap."""
+    smallest row; the minimum is a partial aggregate, so hot keys are cheap.
+    Repeated edges are kept: they cannot change a minimum."""
     centers = keys.groupBy("key").agg(F.min("id").alias("center"))
     e = keys.join(centers, "key").where(F.col("id") != F.col("center")).select(
         F.col("id").alias("src"), F.col("center").alias("dst")
     )
-    return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

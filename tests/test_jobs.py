@@ -293,3 +293,13 @@ def test_prediction_needs_a_saved_model(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(modeling, "model_root", lambda s, d: str(tmp_path / "none"))
     with pytest.raises(FileNotFoundError):
         modeling.predict_validity(spark, sf0001, train_if_missing=False)
+
+
+def test_pasted_text_files(spark, tmp_path):
+    from listwright.sources.files import read_address_lines
+
+    # Made-up pasted lines, with blanks, CR line ends and repeats.
+    (tmp_path / "p").mkdir()
+    (tmp_path / "p" / "a.txt").write_text("x@y.io\r\n\n  \nX@Y.IO \nx@y.io", newline="")
+    got = sorted((r.line_no, r.email) for r in read_address_lines(spark, str(tmp_path / "p")).collect())
+    assert got == [(0, "x@y.io"), (3, "X@Y.IO"), (4, "x@y.io")]
