@@ -9,11 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
-# skew-join splitting and broadcast conversion) and UTC timestamps.
+# skew-join splitting and broadcast conversion) and UTC timestamps. A hot
+# address or domain lands in one shuffle partition of a join's probe side;
+# a partition three times the median and over 128 MB is split across tasks.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
