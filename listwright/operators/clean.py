@@ -81,13 +81,19 @@ def split_lists(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def literal_lists(lists: DataFrame) -> tuple[list[str], list[str]] | None:
     """The disposable domains and role names as Python lists when one collect
-    proves them at most `LITERAL_LIST_MAX` values; otherwise None."""
+    proves them at most `LITERAL_LIST_MAX` values; otherwise None. The answer
+    is remembered on the `lists` DataFrame, so a job collects it once."""
+    known = getattr(lists, "_literal_lists", False)
+    if known is not False and known[0] == LITERAL_LIST_MAX:
+        return known[1]
     got = lists.select("kind", "value").limit(LITERAL_LIST_MAX + 1).collect()
-    if len(got) > LITERAL_LIST_MAX:
-        return None
-    disp = sorted({r.value for r in got if r.kind == "disposable" and r.value is not None})
-    role = sorted({r.value for r in got if r.kind == "role" and r.value is not None})
-    return disp, role
+    result = None
+    if len(got) <= LITERAL_LIST_MAX:
+        disp = sorted({r.value for r in got if r.kind == "disposable" and r.value is not None})
+        role = sorted({r.value for r in got if r.kind == "role" and r.value is not None})
+        result = (disp, role)
+    lists._literal_lists = (LITERAL_LIST_MAX, result)
+    return result
 
 
 def _in(c: Column, values: list[str]) -> Column:

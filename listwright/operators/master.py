@@ -16,12 +16,13 @@ PAYLOAD = ["first_name", "last_name", "phone", "company", "industry", "opened",
 
 
 def partials(rows: DataFrame, order: list[str], payload: list[str] = PAYLOAD,
-             key: str = "a") -> DataFrame:
-    """Per-address partial state of a set of merged rows."""
+             key: str = "a", group: list[str] | None = None) -> DataFrame:
+    """Per-address partial state of a set of merged rows (per `group` too,
+    when given, e.g. one state per batch)."""
     lead = [f"_o{i}" for i in range(len(order))]
     latest = F.struct(*[F.col(c).alias(n) for c, n in zip(order, lead)], F.col("row_id"),
                       *[F.col(c) for c in payload])
-    return rows.groupBy(key).agg(
+    return rows.groupBy(*(group or []), key).agg(
         F.max(latest).alias("latest"),
         F.min("row_id").alias("first_row_id"),
         F.count(F.lit(1)).alias("rows"),

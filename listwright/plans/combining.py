@@ -137,10 +137,12 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
     """Keep a master table keyed by normalized address, merging uploaded
     sheets in sheet order, `batches` groups of consecutive sheets at a time.
 
-    Each merged batch writes a new master version and a line in an applied-
-    batch log; a restart (same `state_dir`) skips logged batches, so
-    re-running a batch leaves the table unchanged. Rows failing the checks
-    are written to a quarantine folder per batch.
+    One pass over the rows checks every pending row, writes the failures to a
+    quarantine folder per batch and reduces the passing rows to per-batch,
+    per-address partials. Batches are then folded in order: each fold merges
+    the previous master version with one batch's partials, writes a new
+    version and logs the batch. A restart (same `state_dir`) skips logged
+    batches, so re-running a batch leaves the table unchanged.
     """
     t = Tables(spark, tables_dir)
     lists = C.block_lists(spark, t.block_rules)
@@ -163,25 +165,27 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
         applied = {r.batch: r.path for r in spark.read.parquet(log_path).collect()}
     except Exception:
         applied = {}
+    pending = [b for b in batch_ids if b not in applied]
     current = max(applied) if applied else None
-    for b in batch_ids:
-        if b in applied:
-            continue
-        ids = sheet_batches.where(F.col("batch") == b).select("sheet_id")
-        rows = t.contact_rows.join(broadcast_if_small(ids), "sheet_id", "left_semi")
-        checked = C.row_checks(rows, lists)
+    if pending:
+        work = new_run_dir(spark, "upsert_contact_master-pass")
+        targets = broadcast_if_small(sheet_batches.where(F.col("batch").isin(*pending)))
+        checked = C.row_checks(t.contact_rows.join(targets, "sheet_id"), lists)
+        quarantine = f"{state_dir}/quarantine/{work.rsplit('/', 1)[-1]}"
         checked.where(F.col("check").isNotNull()).drop("a").withColumnRenamed(
-            "check", "reason").write.parquet(f"{state_dir}/quarantine/batch={b}")
-        part = MS.partials(checked.where(F.col("check").isNull()), ["row_id"])
-        if current is not None:
-            part = MS.combine_partials(spark.read.parquet(applied[current]), part)
-        path = f"{state_dir}/master/v={b}"
-        part.write.parquet(path)
-        spark.createDataFrame([(b, path)], "batch INT, path STRING").write.mode("append").parquet(
-            log_path
-        )
-        applied[b] = path
-        current = b
+            "check", "reason").write.partitionBy("batch").parquet(quarantine)
+        MS.partials(checked.where(F.col("check").isNull()), ["row_id"], key="a",
+                    group=["batch"]).write.partitionBy("batch").parquet(f"{work}/partials")
+        for b in pending:
+            part = spark.read.parquet(f"{work}/partials/batch={b}")
+            if current is not None:
+                part = MS.combine_partials(spark.read.parquet(applied[current]), part)
+            path = f"{state_dir}/master/v={b}"
+            part.write.parquet(path)
+            spark.createDataFrame([(b, path)], "batch INT, path STRING").write.mode(
+                "append").parquet(log_path)
+            applied[b] = path
+            current = b
     if current is None:
         return spark.createDataFrame([], _MASTER_SCHEMA)
     state = spark.read.parquet(applied[current])
