@@ -303,3 +303,14 @@ def test_pasted_text_files(spark, tmp_path):
     (tmp_path / "p" / "a.txt").write_text("x@y.io\r\n\n  \nX@Y.IO \nx@y.io", newline="")
     got = sorted((r.line_no, r.email) for r in read_address_lines(spark, str(tmp_path / "p")).collect())
     assert got == [(0, "x@y.io"), (3, "X@Y.IO"), (4, "x@y.io")]
+
+
+def test_write_bytes_accepts_plain_and_file_uris(tmp_path):
+    from listwright.sources.workbooks import write_bytes
+
+    write_bytes(str(tmp_path / "a" / "x.bin"), b"1")
+    write_bytes("file:" + str(tmp_path / "b" / "y.bin"), b"2")
+    write_bytes("file://" + str(tmp_path / "c" / "z.bin"), b"3")
+    assert (tmp_path / "a" / "x.bin").read_bytes() == b"1"
+    assert (tmp_path / "b" / "y.bin").read_bytes() == b"2"
+    assert (tmp_path / "c" / "z.bin").read_bytes() == b"3"
