@@ -95,3 +95,51 @@ def refine_workbooks(rows: DataFrame, sheets: DataFrame, formats: tuple[str, ...
 def dedupe_first(rows: DataFrame, key: Column, order: str = "row_id") -> DataFrame:
     """The first row per key value in `order`; null keys form one group."""
     return keep_first(rows.withColumn("_key", key), ["_key"], [order]).drop("_key")
+
+
+def _widen(types: list[str]) -> str:
+    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    distinct = sorted(set(types), key=types.index)
+    if len(distinct) == 1:
+        return distinct[0]
+    if all(t in numeric for t in distinct):
+        return "double" if any(t in ("float", "double") for t in distinct) else "bigint"
+    return "string"
+
+
+def union_inputs(frames: list[DataFrame], email_col: str | None = None) -> DataFrame:
+    """Stack inputs by column name, in the order given, gaps filled with null.
+
+    Each input's address column (found by its aliases) is renamed to the
+    first input's, so 'email' and 'Email' are one column. Columns whose types
+    differ are widened to a common number type, or else read as text. `_input`
+    numbers the inputs from 0, so (`_input`, the input's own row order) keeps
+    list order. No input is an error.
+    """
+    from listwright.functions.headers import detect_email_column
+
+    if not frames:
+        raise ValueError("no input to combine")
+    key = email_col or detect_email_column(frames[0].columns)
+    renamed = []
+    for f in frames:
+        try:
+            own = detect_email_column(f.columns) if key not in f.columns else key
+        except ValueError:
+            own = None
+        renamed.append(f.withColumnRenamed(own, key) if own and own != key else f)
+    types: dict[str, list[str]] = {}
+    order: list[str] = []
+    for f in renamed:
+        for c, t in f.dtypes:
+            if c not in types:
+                types[c] = []
+                order.append(c)
+            types[c].append(t)
+    target = {c: _widen(ts) for c, ts in types.items()}
+    out = None
+    for i, f in enumerate(renamed):
+        cast = f.select(*[F.col(f"`{c}`").cast(target[c]).alias(c) for c in f.columns]).withColumn(
+            "_input", F.lit(i))
+        out = cast if out is None else out.unionByName(cast, allowMissingColumns=True)
+    return out.select(*order, "_input")

@@ -314,3 +314,18 @@ def test_write_bytes_accepts_plain_and_file_uris(tmp_path):
     assert (tmp_path / "a" / "x.bin").read_bytes() == b"1"
     assert (tmp_path / "b" / "y.bin").read_bytes() == b"2"
     assert (tmp_path / "c" / "z.bin").read_bytes() == b"3"
+
+
+def test_sheet_by_position_and_loader(spark, tmp_path):
+    from listwright.sources.files import load_table
+    from listwright.sources.workbooks import build_workbook, parse_workbook, write_bytes
+
+    data = build_workbook([("A", ["email"], [["a@x.io"]]), ("B", ["email"], [["b@x.io"]])])
+    assert [r[1] for r in parse_workbook(data, sheet_filter=1)] == ["B", "B"]
+    assert [r[1] for r in parse_workbook(data, sheet_filter="A")] == ["A", "A"]
+    write_bytes(str(tmp_path / "up.xlsx" / "f.xlsx"), data)
+    schema = SCHEMAS["contact_rows"]
+    got = sorted(r.email for r in load_table(spark, str(tmp_path / "up.xlsx"), schema).collect())
+    assert got == ["a@x.io", "b@x.io"]
+    with pytest.raises(ValueError):
+        load_table(spark, str(tmp_path / "up.docx"), schema)

@@ -179,3 +179,35 @@ def test_domain_score(spark):
            for r in V.domain_auth_score(dns).collect()}
     assert got == {"a.io": (True, True, False, True, 75, "valid"),
                    "b.io": (True, False, True, False, 50, "not valid")}
+
+
+def test_union_inputs_aligns_names_and_types(spark):
+    from listwright.operators.combine import union_inputs
+
+    a = spark.createDataFrame([("a@x.io", 1, "555-0101")], "email STRING, n INT, phone STRING")
+    b = spark.createDataFrame([("b@x.io", 2.5, 5550102)], "Email STRING, n DOUBLE, phone BIGINT")
+    c = spark.createDataFrame([("c",)], "other STRING")
+    got = union_inputs([a, b, c])
+    assert got.columns == ["email", "n", "phone", "other", "_input"]
+    assert dict(got.dtypes)["n"] == "double" and dict(got.dtypes)["phone"] == "string"
+    rows = sorted(got.collect(), key=lambda r: r._input)
+    assert [(r.email, r.phone, r._input) for r in rows] == [
+        ("a@x.io", "555-0101", 0), ("b@x.io", "5550102", 1), (None, None, 2)]
+    with pytest.raises(ValueError):
+        union_inputs([])
+
+
+def test_column_detection_on_names():
+    from listwright.functions.headers import detect_category_column, detect_email_column
+
+    assert detect_email_column(["Name", "E-Mail", "email"]) == "E-Mail"
+    assert detect_category_column(["Prototype", "Industry"]) == "Prototype"
+    with pytest.raises(ValueError):
+        detect_email_column(["name"])
+
+
+def test_select_category(spark):
+    from listwright.operators.split import select_category
+
+    df = spark.createDataFrame([("Retail",), ("retail",), (None,)], "industry STRING")
+    assert select_category(df, "industry", "Retail").count() == 1
