@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listwright.functions.text import email_domain, normalize_address
+from listwright.functions.text import email_domain, normalize_address, strip_ws
 
 
 def email_stats(df: DataFrame, email_col: str = "email") -> DataFrame:
@@ -127,8 +127,6 @@ def split_summary(df: DataFrame, column: str) -> DataFrame:
 
 def open_rate(df: DataFrame, category: str, flag: str) -> DataFrame:
     """Per category: rows, rows with a flag, rows flagged 'yes', and the rate."""
-    from listwright.functions.text import strip_ws
-
     yes = F.lower(strip_ws(flag)) == "yes"
     return df.where(F.col(category).isNotNull()).groupBy(category).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -6,7 +6,7 @@ memory per task is bounded whatever the data size or skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.functions.text import email_domain, normalize_address
@@ -41,8 +41,6 @@ def approx_top_domains(df: DataFrame, email_col: str = "email", k: int = 10,
         F.expr(f"approx_top_k(domain, {int(k)}, {int(max_items)})").alias("top")
     )
     items = top.select(F.posexplode("top").alias("pos", "item"))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("item.count"), F.asc("item.item"))
     return items.select(
         F.row_number().over(w).cast("int").alias("rank"),

@@ -27,6 +27,7 @@ from listwright.functions.text import (
     local_part,
     matches_email_format,
     normalize_address,
+    retention_rate,
     strip_ws,
 )
 from listwright.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small, keep_first
@@ -219,8 +220,6 @@ def _stage_counts(per_key: DataFrame, lists: DataFrame, mx: DataFrame | None,
         aggs.append(keys_if("no_mx").alias("invalid_domains"))
     aggs.append(keys_if("kept").alias("final_count"))
     out = tagged.groupBy(*group).agg(*aggs) if group else tagged.agg(*aggs)
-    from listwright.functions.text import retention_rate
-
     return out.withColumn("retention_rate", retention_rate("final_count", "original_count"))
 
 

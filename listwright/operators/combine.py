@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.functions.headers import email_label
+from listwright.functions.headers import detect_email_column, email_label
 from listwright.functions.text import matches_email_format, strip_ws
 from listwright.operators.common import broadcast_if_small, keep_first
 
@@ -116,8 +116,6 @@ def union_inputs(frames: list[DataFrame], email_col: str | None = None) -> DataF
     numbers the inputs from 0, so (`_input`, the input's own row order) keeps
     list order. No input is an error.
     """
-    from listwright.functions.headers import detect_email_column
-
     if not frames:
         raise ValueError("no input to combine")
     key = email_col or detect_email_column(frames[0].columns)

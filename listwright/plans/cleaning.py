@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions.text import after_at, email_domain, normalize_address
 from listwright.operators import clean as C
+from listwright.operators.analyze import top_n
+from listwright.operators.common import broadcast_if_small
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, MX_CTE, PATTERN, STAGED_CTE, contact_cols_with, norm,
 )
 from listwright.session import new_run_dir
+from listwright.sources.files import write_csv
 from listwright.sources.tables import CONTACT_COLUMNS, Tables
 
 SUMMARY_COLUMNS = [
@@ -36,8 +39,6 @@ def clean_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "clean_list")
     C.clean(rows, lists).write.parquet(f"{out}/survivors")
     survivors = spark.read.parquet(f"{out}/survivors")
-    from listwright.sources.files import write_csv
-
     write_csv(survivors, f"{out}/survivors_csv")
     summary = C.cleaning_summary(rows, lists)
     summary.withColumn("invalid_domains", F.lit(None).cast("long")).select(
@@ -89,8 +90,6 @@ def cleaning_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lists = _lists(spark, t)
     sheets = t.sheets.select("sheet_id", "file_id")
-    from listwright.operators.common import broadcast_if_small
-
     rows = t.contact_rows.select("sheet_id", "email").join(broadcast_if_small(sheets), "sheet_id")
     counts = C.cleaning_summary_by(rows, lists, ["file_id"])
     names = t.sheets.groupBy("file_id").agg(F.min("file_name").alias("file_name"))
@@ -107,15 +106,6 @@ def block_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rule_hits(t.contact_rows, _lists(spark, t))
 
 
-def top_n_by_count(counts: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """The `n` keys with the largest count, ties by key ascending, ranked 1..n."""
-    top = counts.orderBy(F.desc("count"), F.asc(key)).limit(n)
-    w = Window.orderBy(F.desc("count"), F.asc(key))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), F.col(key), F.col("count")
-    )
-
-
 def quick_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After cleaning, the ten domains that hold the most surviving contacts."""
     t = Tables(spark, tables_dir)
@@ -123,13 +113,11 @@ def quick_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = survivors.groupBy(after_at("email").alias("domain")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    return top_n_by_count(counts, "domain")
+    return top_n(counts, "domain", 10)
 
 
 def filter_mx_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact rows whose address domain has an MX record; no other cleaning."""
-    from listwright.operators.common import broadcast_if_small
-
     t = Tables(spark, tables_dir)
     mx = broadcast_if_small(C.mx_domains(t.dns_records))
     rows = t.contact_rows

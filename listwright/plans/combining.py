@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import headers as H
 from listwright.functions import rules
-from listwright.functions.text import normalize_address
+from listwright.functions.text import normalize_address, strip_ws
 from listwright.operators import clean as C
 from listwright.operators import combine as K
 from listwright.operators import master as MS
@@ -45,9 +45,9 @@ def refine_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     refined, failed = K.refine_workbooks(t.contact_rows, t.sheets, rules.WORKBOOK_FORMATS)
     out = new_run_dir(spark, "refine_workbook")
     failed.write.parquet(f"{out}/failed")
-    refined.withColumn("_file", F.col("file_id")).write.partitionBy("_file").parquet(
-        f"{out}/refined"
-    )
+    # One file per workbook folder: a workbook's rows are bounded by its sheets.
+    refined.withColumn("_file", F.col("file_id")).repartition("_file").write.partitionBy(
+        "_file").parquet(f"{out}/refined")
     return spark.read.parquet(f"{out}/refined").drop("_file")
 
 
@@ -328,8 +328,6 @@ def dedupe_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contact list deduplicated on the stripped, lower-cased address; the
     first row survives with its address stripped but its case kept."""
     rows = Tables(spark, tables_dir).contact_rows
-    from listwright.functions.text import strip_ws
-
     out = K.dedupe_first(rows, F.lower(strip_ws("email")))
     return out.withColumn("email", strip_ws("email")).select(*rows.columns)
 
