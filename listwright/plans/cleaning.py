@@ -13,8 +13,8 @@ from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, MX_CTE, PATTERN, STAGED_CTE, contact_cols_with, norm,
 )
 from listwright.session import new_run_dir
-from listwright.sources.files import write_csv
-from listwright.sources.tables import CONTACT_COLUMNS, Tables
+from listwright.sources.files import read_csv_lists, write_csv
+from listwright.sources.tables import CONTACT_COLUMNS, SCHEMAS, Tables
 
 SUMMARY_COLUMNS = [
     "original_count", "empty_removed", "duplicates_removed", "invalid_format",
@@ -27,24 +27,30 @@ def _lists(spark: SparkSession, t: Tables) -> DataFrame:
     return C.block_lists(spark, t.block_rules)
 
 
-def clean_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_list(spark: SparkSession, tables_dir: str, output_format: str = "parquet") -> DataFrame:
     """Clean the whole contact list and write the survivors and the summary.
 
     Survivors (one per normalized address, the first row in list order) go to
-    `survivors/` as Parquet and `survivors_csv/` as CSV with a header; the
-    stage counters go to `summary/` beside them.
+    `survivors/` as a Parquet table, or as CSV with a header when
+    `output_format` is 'csv'; the stage counters go to `summary/` beside them.
     """
+    if output_format not in ("parquet", "csv"):
+        raise ValueError(f"output_format must be 'parquet' or 'csv', not {output_format!r}")
     t = Tables(spark, tables_dir)
     rows, lists = t.contact_rows, _lists(spark, t)
     out = new_run_dir(spark, "clean_list")
-    C.clean(rows, lists).write.parquet(f"{out}/survivors")
-    survivors = spark.read.parquet(f"{out}/survivors")
-    write_csv(survivors, f"{out}/survivors_csv")
+    survivors = C.clean(rows, lists)
+    if output_format == "csv":
+        write_csv(survivors, f"{out}/survivors")
+    else:
+        survivors.write.parquet(f"{out}/survivors")
     summary = C.cleaning_summary(rows, lists)
     summary.withColumn("invalid_domains", F.lit(None).cast("long")).select(
         *SUMMARY_COLUMNS
     ).write.parquet(f"{out}/summary")
-    return survivors
+    if output_format == "csv":
+        return read_csv_lists(spark, f"{out}/survivors", SCHEMAS["contact_rows"])
+    return spark.read.parquet(f"{out}/survivors")
 
 
 def clean_list_with_mx(spark: SparkSession, tables_dir: str) -> DataFrame:

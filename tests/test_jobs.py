@@ -329,3 +329,14 @@ def test_sheet_by_position_and_loader(spark, tmp_path):
     assert got == ["a@x.io", "b@x.io"]
     with pytest.raises(ValueError):
         load_table(spark, str(tmp_path / "up.docx"), schema)
+
+
+def test_clean_list_csv_output(spark, sf0001):
+    from listwright.plans import cleaning
+
+    parquet = cleaning.clean_list(spark, sf0001)
+    csv = cleaning.clean_list(spark, sf0001, output_format="csv")
+    cols = ["row_id", "email", "amount", "received_at"]
+    assert sorted(parquet.select(*cols).collect()) == sorted(csv.select(*cols).collect())
+    with pytest.raises(ValueError):
+        cleaning.clean_list(spark, sf0001, output_format="xml")
