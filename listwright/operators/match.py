@@ -99,15 +99,21 @@ def suppressed_addresses(wide: DataFrame, columns: list[str]) -> DataFrame:
     return pairs.groupBy("address").agg(F.array_sort(F.collect_set("list")).alias("lists"))
 
 
+def tag_suppressed(rows: DataFrame, suppressed: DataFrame, email_col: str = "email") -> DataFrame:
+    """Rows with `lists`: the suppression lists naming the row's normalized
+    address, null when none does. Null addresses are never suppressed."""
+    keyed = rows.withColumn("_a", normalize_address(email_col))
+    return keyed.join(suppressed, keyed["_a"] == suppressed["address"], "left").drop(
+        "_a", "address"
+    )
+
+
 def apply_suppressions(rows: DataFrame, suppressed: DataFrame, email_col: str = "email"):
     """(kept, removed): rows whose normalized address is not suppressed, and the
     removed rows with the lists that suppressed them. Null addresses stay."""
-    a = normalize_address(email_col)
-    keyed = rows.withColumn("_a", a)
-    kept = keyed.join(suppressed, keyed["_a"] == suppressed["address"], "left_anti").drop("_a")
-    removed = keyed.join(suppressed, keyed["_a"] == suppressed["address"], "inner").drop(
-        "_a", "address"
-    )
+    tagged = tag_suppressed(rows, suppressed, email_col)
+    kept = tagged.where(F.col("lists").isNull()).drop("lists")
+    removed = tagged.where(F.col("lists").isNotNull())
     return kept, removed
 
 

@@ -113,10 +113,15 @@ def block_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quick_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After cleaning, the ten domains that hold the most surviving contacts."""
+    """After cleaning, the ten domains that hold the most surviving contacts.
+
+    Every passing address survives exactly once, so the survivors of a domain
+    are its distinct passing addresses: a hash aggregation, with no need to
+    find each address's first row.
+    """
     t = Tables(spark, tables_dir)
-    survivors = C.clean(t.contact_rows.select("row_id", "email"), _lists(spark, t))
-    counts = survivors.groupBy(after_at("email").alias("domain")).agg(
+    passing = C.passing_rows(t.contact_rows.select("email"), _lists(spark, t))
+    counts = passing.select("a").distinct().groupBy(after_at("a").alias("domain")).agg(
         F.count(F.lit(1)).alias("count")
     )
     return top_n(counts, "domain", 10)

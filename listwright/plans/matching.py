@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listwright.operators import match as M
 from listwright.plans.sql_common import CONTACT_COLS, norm
 from listwright.session import new_run_dir
-from listwright.sources.tables import Tables
+from listwright.sources.tables import CONTACT_COLUMNS, SCHEMAS, Tables
 
 # Target lists flagged on every contact row.
 FLAGGED_LISTS = ["newsletter", "purchasers", "churned"]
@@ -53,15 +54,24 @@ def match_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_suppressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop rows whose normalized address is suppressed; write the removed
-    rows with the lists that suppressed them."""
+    """Drop rows whose normalized address is suppressed and write the removed
+    rows with the lists that suppressed them.
+
+    One pass tags every row and writes both outputs as the two values of a
+    partition flag; the kept rows are returned.
+    """
     t = Tables(spark, tables_dir)
     suppressed = M.suppressed_addresses(t.suppressions, SUPPRESSION_LISTS)
-    kept, removed = M.apply_suppressions(t.contact_rows, suppressed)
+    tagged = M.tag_suppressed(t.contact_rows, suppressed)
     out = new_run_dir(spark, "apply_suppressions")
-    removed.write.parquet(f"{out}/suppressed")
-    kept.write.parquet(f"{out}/kept")
-    return spark.read.parquet(f"{out}/kept")
+    tagged.withColumn("suppressed", F.col("lists").isNotNull()).write.partitionBy(
+        "suppressed").parquet(f"{out}/rows")
+    schema = T.StructType(SCHEMAS["contact_rows"].fields + [
+        T.StructField("lists", T.ArrayType(T.StringType())),
+        T.StructField("suppressed", T.BooleanType()),
+    ])
+    written = spark.read.schema(schema).option("basePath", f"{out}/rows").parquet(f"{out}/rows")
+    return written.where(~F.col("suppressed")).select(*CONTACT_COLUMNS)
 
 
 def list_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,10 +45,13 @@ def _survivors(spark: SparkSession, t: Tables, cols: list[str] | None = None) ->
 
 
 def domain_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per domain of the cleaned list: contacts, DNS score and status."""
+    """Per domain of the cleaned list: contacts, DNS score and status.
+
+    Survivors per domain are the domain's distinct passing addresses.
+    """
     t = Tables(spark, tables_dir)
-    survivors = _survivors(spark, t, ["row_id", "email"])
-    counts = survivors.groupBy(after_at("email").alias("domain")).agg(
+    passing = C.passing_rows(t.contact_rows.select("email"), C.block_lists(spark, t.block_rules))
+    counts = passing.select("a").distinct().groupBy(after_at("a").alias("domain")).agg(
         F.count(F.lit(1)).alias("contacts")
     )
     scores = broadcast_if_small(V.domain_auth_score(t.dns_records).select("domain", "score"))
