@@ -36,10 +36,12 @@ def star_edges(keys: DataFrame) -> DataFrame:
     smallest row; the minimum is a partial aggregate, so hot keys are cheap.
     Repeated edges are kept: they cannot change a minimum."""
     centers = keys.groupBy("key").agg(F.min("id").alias("center"))
-    e = keys.join(centers, "key").where(F.col("id") != F.col("center")).select(
-        F.col("id").alias("src"), F.col("center").alias("dst")
+    e = keys.join(centers, "key").where(F.col("id") != F.col("center"))
+    both = F.array(
+        F.struct(F.col("id").alias("src"), F.col("center").alias("dst")),
+        F.struct(F.col("center").alias("src"), F.col("id").alias("dst")),
     )
-    return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return e.select(F.explode(both).alias("e")).select("e.src", "e.dst")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -56,10 +58,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("src").alias("id"), "label"
         )
         hop = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
-        for _jump in range(2):
-            parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
-            hop = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
-        labels = cut_lineage(hop)
+        parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
+        jumped = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
+        labels = cut_lineage(jumped)
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             break
