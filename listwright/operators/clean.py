@@ -258,8 +258,10 @@ def cleaning_outcomes(rows: DataFrame, lists: DataFrame, mx: DataFrame | None =
     The first row of each address is found with a partial-aggregated min and
     joined back on (address, row id), a key with no hot values.
     """
-    ids = rows.groupBy(id_col).agg(
-        F.any_value(email_col).alias("_raw"), F.count(F.lit(1)).alias("copies")
+    # Rows sharing an id are exact copies, so (id, address) is one group per
+    # id; grouping on both keeps this a hash aggregation.
+    ids = rows.groupBy(id_col, F.col(email_col).alias("_raw")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
     ids = address_keys(ids.withColumn("a", normalize_address("_raw")), "_raw")
     firsts = ids.where(F.col("k").isNotNull()).groupBy("k").agg(F.min(id_col).alias(id_col))

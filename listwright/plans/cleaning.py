@@ -232,3 +232,27 @@ SELECT * FROM contact_rows
 WHERE string_split({norm('email')}, '@')[2]
       IN (SELECT mx_domain FROM mx)
 """
+
+CLEANING_OUTCOMES_SQL = f"""
+WITH {BLOCK_LISTS_CTE}, {MX_CTE},
+ids AS (SELECT row_id, any_value(email) AS raw, count(*)::BIGINT AS copies
+        FROM contact_rows GROUP BY row_id),
+k AS (SELECT *, {norm('raw')} AS a,
+             CASE WHEN {norm('raw')} IS NULL OR {norm('raw')} IN ('', 'nan') THEN NULL
+                  ELSE {norm('raw')} END AS k FROM ids),
+firsts AS (SELECT k, min(row_id) AS row_id FROM k WHERE k IS NOT NULL GROUP BY k),
+staged AS (
+  SELECT k, row_id,
+    CASE WHEN NOT regexp_full_match(k, {PATTERN}) THEN 'format'
+         WHEN split_part(k, '@', 2) IN (SELECT value FROM lists WHERE kind = 'disposable') THEN 'disposable'
+         WHEN split_part(k, '@', 1) IN (SELECT value FROM lists WHERE kind = 'role') THEN 'role'
+         WHEN split_part(k, '@', 2) NOT IN (SELECT mx_domain FROM mx) THEN 'no_mx'
+         ELSE 'kept' END AS stage
+  FROM firsts
+)
+SELECT k.row_id, k.a AS email,
+       CASE WHEN k.k IS NULL THEN 'empty' WHEN s.stage IS NULL THEN 'duplicate' ELSE s.stage END
+         AS outcome,
+       k.copies
+FROM k LEFT JOIN staged s ON s.k = k.k AND s.row_id = k.row_id
+"""

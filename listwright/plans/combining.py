@@ -55,9 +55,8 @@ def coalesce_email_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct row id, the first non-empty of email and alt_email."""
     rows = Tables(spark, tables_dir).contact_rows.select("row_id", "email", "alt_email")
     address, source = K.first_nonempty("email", "alt_email")
-    return rows.dropDuplicates(["row_id"]).select(
-        "row_id", address.alias("address"), source.alias("source")
-    )
+    # Rows sharing a row id are exact copies: distinct keeps one of each.
+    return rows.distinct().select("row_id", address.alias("address"), source.alias("source"))
 
 
 def detect_email_column(spark: SparkSession, tables_dir: str) -> DataFrame:
