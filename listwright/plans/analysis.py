@@ -214,3 +214,47 @@ SELECT count(*)::BIGINT AS original_rows, count(industry)::BIGINT AS rows_with_c
        count(DISTINCT industry)::BIGINT AS categories
 FROM contact_rows
 """
+
+_PROFILE_COLUMNS = [
+    "row_id", "sheet_id", "row_idx", "email", "alt_email", "first_name", "last_name", "phone",
+    "company", "industry", "opened", "amount", "signup_at", "received_at", "notes",
+]
+_TEXT_COLUMNS = {"email", "alt_email", "first_name", "last_name", "phone", "company", "industry",
+                 "opened", "notes"}
+
+PROFILE_FILE_SQL = f"""
+WITH u AS (
+  UNPIVOT (SELECT row_id AS _ord, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _PROFILE_COLUMNS)}
+           FROM contact_rows)
+  ON {", ".join(_PROFILE_COLUMNS)} INTO NAME col VALUE val
+),
+firsts AS (SELECT col, val, min(_ord) AS f FROM u GROUP BY col, val),
+d AS (SELECT col, count(*) AS n FROM firsts GROUP BY col),
+s AS (
+  SELECT col, list(val ORDER BY f, val) AS samples FROM (
+    SELECT *, row_number() OVER (PARTITION BY col ORDER BY f, val) AS rn FROM firsts
+  ) WHERE rn <= 5 GROUP BY col
+),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(_PROFILE_COLUMNS))}) t(col, position)),
+n AS (SELECT count(*) AS n FROM contact_rows)
+SELECT pos.col AS "column", pos.position::INT AS position, n.n::BIGINT AS rows,
+       {len(_PROFILE_COLUMNS)}::INT AS columns, coalesce(d.n, 0)::BIGINT AS "distinct",
+       (coalesce(d.n, 0) > 2 AND coalesce(d.n, 0) < 0.5 * n.n) AS suggested,
+       CASE WHEN pos.col IN ({", ".join(f"'{c}'" for c in sorted(_TEXT_COLUMNS))})
+            THEN coalesce(s.samples, []::VARCHAR[]) END AS samples
+FROM pos CROSS JOIN n LEFT JOIN d ON d.col = pos.col LEFT JOIN s ON s.col = pos.col
+"""
+
+ANALYZE_LIST_SQL = f"""
+WITH st AS ({EMAIL_STATS_SQL}),
+dom AS ({DOMAIN_DISTRIBUTION_SQL}),
+op AS ({TOP_VALUES_SHARE_SQL}),
+am AS ({HISTOGRAM_SQL})
+SELECT 'stats' AS section, 'total_emails' AS item, total_emails AS count, NULL::DOUBLE AS pct,
+       NULL::DOUBLE AS lo, NULL::DOUBLE AS hi FROM st
+UNION ALL SELECT 'stats', 'unique_emails', unique_emails, NULL, NULL, NULL FROM st
+UNION ALL SELECT 'stats', 'duplicates', duplicates, NULL, NULL, NULL FROM st
+UNION ALL SELECT 'domains', domain, count, NULL, NULL, NULL FROM dom
+UNION ALL SELECT 'opened', value, count, pct, NULL, NULL FROM op
+UNION ALL SELECT 'amount', CAST(bin AS VARCHAR), count, NULL, lo, hi FROM am
+"""
