@@ -32,9 +32,6 @@ from listwright.functions.text import (
 )
 from listwright.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small, keep_first
 
-STAGES = ("empty", "duplicate", "format", "disposable", "role", "no_mx")
-
-
 def block_lists(spark: SparkSession, block_rules: DataFrame | None = None,
                 disposable: tuple[str, ...] = rules.DISPOSABLE_DOMAINS,
                 roles: tuple[str, ...] = rules.ROLE_NAMES) -> DataFrame:

@@ -29,11 +29,6 @@ def keep_first(df: DataFrame, keys: list[str | Column], order: list[Column | str
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def null_safe_key(c: Column) -> Column:
-    """A grouping key where null forms its own group and never equals a value."""
-    return F.struct(c.isNull().alias("n"), F.coalesce(c, F.lit("")).alias("v"))
-
-
 def distributed_rank(df: DataFrame, order: list[str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based global rank in `order` without funnelling rows into one task.
 

@@ -10,12 +10,6 @@ from listwright.functions import rules
 from listwright.functions.text import dns_name, strip_ws
 from listwright.operators.common import keep_first
 
-RESULT_FIELDS = [
-    "status", "spf_valid", "dkim_valid", "dmarc_valid", "mx_valid", "mx_smtp_check",
-    "auth_score", "error",
-]
-
-
 def status_of(score: Column) -> Column:
     """'valid' at or above the threshold score, else 'not valid'."""
     return F.when(score >= rules.VALID_SCORE, F.lit("valid")).otherwise(F.lit("not valid"))

@@ -340,3 +340,13 @@ def test_clean_list_csv_output(spark, sf0001):
     assert sorted(parquet.select(*cols).collect()) == sorted(csv.select(*cols).collect())
     with pytest.raises(ValueError):
         cleaning.clean_list(spark, sf0001, output_format="xml")
+
+
+def test_json_lines_round_trip(spark, sf0001, tmp_path):
+    from listwright.sources.files import TS_FORMAT, write_json
+
+    rows = read_table(spark, sf0001, "contact_rows")
+    write_json(rows, str(tmp_path / "j"))
+    back = spark.read.schema(SCHEMAS["contact_rows"]).option("timestampNTZFormat", TS_FORMAT).json(
+        str(tmp_path / "j"))
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
