@@ -3,6 +3,8 @@ headers, validate uploads, find cross-file duplicates, keep a master table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +181,9 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
             part = spark.read.parquet(f"{work}/partials/batch={b}")
             if current is not None:
                 part = MS.combine_partials(spark.read.parquet(applied[current]), part)
-            path = f"{state_dir}/master/v={b}"
+            # A unique folder per attempt: a version written by a run that
+            # stopped before logging it is simply never read.
+            path = f"{state_dir}/master/v={b}-{uuid.uuid4().hex[:10]}"
             part.write.parquet(path)
             spark.createDataFrame([(b, path)], "batch INT, path STRING").write.mode(
                 "append").parquet(log_path)

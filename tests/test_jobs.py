@@ -350,3 +350,25 @@ def test_json_lines_round_trip(spark, sf0001, tmp_path):
     back = spark.read.schema(SCHEMAS["contact_rows"]).option("timestampNTZFormat", TS_FORMAT).json(
         str(tmp_path / "j"))
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_upsert_resumes_after_an_unlogged_version(spark, sf0001, tmp_path):
+    from listwright.plans.combining import upsert_contact_master
+
+    state = str(tmp_path / "m")
+    full = sorted(upsert_contact_master(spark, sf0001, batches=2, state_dir=state).collect())
+    # Simulate a stop between writing the last version and logging it: drop the
+    # last log line by rewriting the log from a copy without it.
+    log = spark.read.parquet(f"{state}/log")
+    keep = log.where("batch < 1").collect()
+    fresh = str(tmp_path / "m2")
+    upsert_contact_master(spark, sf0001, batches=2, state_dir=fresh)
+    spark.createDataFrame(keep, log.schema).write.parquet(f"{fresh}/log-partial")
+    import shutil
+
+    shutil.copytree(f"{state}/batches", f"{tmp_path}/m3/batches")
+    shutil.copytree(f"{fresh}/log-partial", f"{tmp_path}/m3/log")
+    shutil.copytree(f"{fresh}/master", f"{tmp_path}/m3/master")
+    resumed = sorted(upsert_contact_master(spark, sf0001, batches=2,
+                                           state_dir=str(tmp_path / "m3")).collect())
+    assert resumed == full
