@@ -192,9 +192,10 @@ def clean(rows: DataFrame, lists: DataFrame, mx: DataFrame | None = None,
 def _stage_counts(per_key: DataFrame, lists: DataFrame, mx: DataFrame | None,
                   group: list[str]) -> DataFrame:
     """Counters from per-(group, key) row counts `n`; key `k` null means empty."""
-    nonempty = address_stage(per_key.where(F.col("k").isNotNull()), lists, mx, col="k")
-    empty = per_key.where(F.col("k").isNull()).withColumn("stage", F.lit("empty"))
-    tagged = nonempty.unionByName(empty)
+    staged = address_stage(per_key, lists, mx, col="k")
+    tagged = staged.withColumn(
+        "stage", F.when(F.col("k").isNull(), F.lit("empty")).otherwise(F.col("stage"))
+    )
     s = F.col("stage")
     n = F.col("n")
 
