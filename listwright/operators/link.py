@@ -51,7 +51,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     sum of labels did not move; that check is one aggregate, not a join.
     """
     labels = cut_lineage(nodes.select(F.col("id"), F.col("id").alias("label")))
-    edges = cut_lineage(edges)
+    # Edges are the largest input of every round: checkpointed once, hash
+    # partitioned on the join key, so each round shuffles only the labels.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    edges = cut_lineage(edges.repartition(parts, "dst"))
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         via = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
