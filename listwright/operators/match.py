@@ -108,6 +108,35 @@ def tag_suppressed(rows: DataFrame, suppressed: DataFrame, email_col: str = "ema
     )
 
 
+def suppression_report(rows: DataFrame, wide: DataFrame, columns: list[str],
+                       email_col: str = "email") -> DataFrame:
+    """Per suppression list: its distinct addresses, the contact rows and
+    distinct contact addresses it matches, and the rows only it suppresses.
+
+    Contact rows are first counted per normalized address (a partial
+    aggregation), so the join and the per-list sums see one row per address.
+    """
+    a = normalize_address(email_col)
+    pairs = unpivot_lists(wide, columns).select(normalize_address("email").alias("address"),
+                                                "list").distinct()
+    sizes = pairs.groupBy("list").agg(F.count(F.lit(1)).alias("addresses"))
+    counts = rows.select(a.alias("address")).where(F.col("address").isNotNull()).groupBy(
+        "address").agg(F.count(F.lit(1)).alias("n"))
+    lists = pairs.groupBy("address").agg(F.collect_set("list").alias("lists"))
+    hits = counts.join(lists, "address").select(
+        "n", (F.size("lists") == 1).alias("only"), F.explode("lists").alias("list")
+    ).groupBy("list").agg(
+        F.sum("n").alias("contact_rows"),
+        F.count(F.lit(1)).alias("contact_addresses"),
+        F.sum(F.when(F.col("only"), F.col("n")).otherwise(F.lit(0))).alias("exclusive_rows"),
+    )
+    all_lists = wide.sparkSession.createDataFrame([(c,) for c in columns], "list STRING")
+    return all_lists.join(sizes, "list", "left").join(hits, "list", "left").select(
+        "list", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
+                  ("addresses", "contact_rows", "contact_addresses", "exclusive_rows")]
+    )
+
+
 def apply_suppressions(rows: DataFrame, suppressed: DataFrame, email_col: str = "email"):
     """(kept, removed): rows whose normalized address is not suppressed, and the
     removed rows with the lists that suppressed them. Null addresses stay."""

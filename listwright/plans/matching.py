@@ -74,6 +74,13 @@ def apply_suppressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.where(~F.col("suppressed")).select(*CONTACT_COLUMNS)
 
 
+def suppression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per suppression list: addresses, matched contact rows and addresses,
+    and the rows no other list suppresses."""
+    t = Tables(spark, tables_dir)
+    return M.suppression_report(t.contact_rows, t.suppressions, SUPPRESSION_LISTS)
+
+
 def list_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared distinct addresses for every pair of target lists."""
     return M.list_overlap(Tables(spark, tables_dir).list_members)
@@ -160,3 +167,26 @@ m AS (
 SELECT c.email, coalesce(m.lists, []::VARCHAR[]) AS lists, c.contact_rows
 FROM c LEFT JOIN m USING (email)
 """
+
+SUPPRESSION_REPORT_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {norm('v')} AS address, l AS list FROM (
+    SELECT bounced AS v, 'bounced' AS l FROM suppressions
+    UNION ALL SELECT unsubscribed, 'unsubscribed' FROM suppressions
+    UNION ALL SELECT complained, 'complained' FROM suppressions
+  ) WHERE v IS NOT NULL
+),
+k AS (SELECT address, count(*) AS nl FROM p GROUP BY address),
+c AS (SELECT {norm('email')} AS address, count(*) AS n FROM contact_rows
+      WHERE email IS NOT NULL GROUP BY 1),
+names AS (SELECT * FROM (VALUES ('bounced'), ('unsubscribed'), ('complained')) t(list))
+SELECT names.list,
+  (SELECT count(*) FROM p WHERE p.list = names.list)::BIGINT AS addresses,
+  coalesce((SELECT sum(c.n) FROM p JOIN c USING (address) WHERE p.list = names.list), 0)::BIGINT
+    AS contact_rows,
+  (SELECT count(*) FROM p JOIN c USING (address) WHERE p.list = names.list)::BIGINT
+    AS contact_addresses,
+  coalesce((SELECT sum(c.n) FROM p JOIN c USING (address) JOIN k USING (address)
+            WHERE p.list = names.list AND k.nl = 1), 0)::BIGINT AS exclusive_rows
+FROM names
+"""
