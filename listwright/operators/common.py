@@ -34,22 +34,25 @@ def keep_first(df: DataFrame, keys: list[str | Column], order: list[Column | str
 def distributed_rank(df: DataFrame, order: list[str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based global rank in `order` without funnelling rows into one task.
 
-    Rows are range-partitioned on the order columns; each partition numbers its
-    rows, and the small table of per-partition counts turns local numbers into
-    global ones.
+    Rows are range-partitioned on the order columns and numbered within each
+    partition; that result is checkpointed once, because range bounds come
+    from a sample and a second evaluation could draw other bounds. The small
+    table of per-partition counts then turns local numbers into global ones.
+    `order` must identify rows uniquely for the rank to be reproducible.
     """
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions", "1")), 1)
     ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    local = cut_lineage(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    ))
+    counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
+    # One row per partition: an unpartitioned window over a handful of rows.
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).select(
         "_pid", "_off"
     )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
     return (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("long"))

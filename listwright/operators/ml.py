@@ -76,6 +76,18 @@ def forest_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 30,
     return Pipeline(stages=[assembler, forest])
 
 
+def training_layout(train: DataFrame, id_col: str = "label_id",
+                    rows_per_partition: int = 500_000) -> DataFrame:
+    """Training rows in a layout fixed by the data alone: hash-partitioned on
+    the row id into a count of partitions derived from the row count, sorted
+    within each. The forest's bootstrap samples per partition in row order, so
+    this makes a seeded model the same on any cluster size."""
+    import math
+
+    parts = max(8, math.ceil(train.count() / rows_per_partition))
+    return train.repartition(parts, id_col).sortWithinPartitions(id_col)
+
+
 def prepare(feats: DataFrame) -> DataFrame:
     """Model input: the label as a double and the code as a plain number."""
     out = feats.withColumn("domain_code", F.col("domain_code").cast("double"))

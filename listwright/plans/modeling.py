@@ -53,7 +53,7 @@ def _train(spark: SparkSession, tables_dir: str):
     split = ML.split_train_test(enc, "label_id")
     split = ML.prepare(split)
     split = cut_lineage(split)
-    model = ML.forest_pipeline().fit(split.where(F.col("split") == "train"))
+    model = ML.forest_pipeline().fit(ML.training_layout(split.where(F.col("split") == "train")))
     test = ML.predict(model, split.where(F.col("split") == "test"))
     version = ML.save_model(spark, model, codes, model_root(spark, tables_dir))
     return model, test, version

@@ -372,3 +372,15 @@ def test_upsert_resumes_after_an_unlogged_version(spark, sf0001, tmp_path):
     resumed = sorted(upsert_contact_master(spark, sf0001, batches=2,
                                            state_dir=str(tmp_path / "m3")).collect())
     assert resumed == full
+
+
+def test_distributed_rank_is_a_permutation(spark, data_root):
+    from listwright.operators.common import distributed_rank
+
+    # Input rows arrive in shuffle order, which differs between evaluations.
+    df = read_table(spark, os.path.join(data_root, "sf0.1"), "training_labels").select(
+        "label_id").repartition(7)
+    ranked = distributed_rank(df.withColumn("h", F.xxhash64(F.lit(42), "label_id")),
+                              ["h", "label_id"], "r")
+    got = [r.r for r in ranked.select("r").collect()]
+    assert sorted(got) == list(range(1, df.count() + 1))
