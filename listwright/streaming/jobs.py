@@ -2,8 +2,10 @@
 
 Each job is a Structured Streaming query with a checkpoint, so a stopped job
 resumes from the first unprocessed file. Results are kept as per-batch
-partial tables written under `batch_id=N`; a replayed batch rewrites only its
-own folder with the same rows, so nothing is lost or counted twice. The
+partial tables under `batch_id=N`, each attempt in its own folder and
+recorded in an append-only commit log; a replayed batch that is already
+logged is skipped and readers see only logged attempts, so nothing is lost,
+counted twice or deleted. The
 current table is the merge of all partials, a grouped aggregate.
 
 Deduplication against everything seen before uses the stream's own state
@@ -13,6 +15,8 @@ set, so late rows are processed, never dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,16 +55,43 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result; a replay rewrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _commit_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's partial result exactly once, deleting nothing.
+
+    Each attempt writes its own folder; an append-only log under `_commits`
+    then records it. A replayed batch that is already logged is skipped, and
+    readers take only the first logged attempt of each batch, so a folder
+    left by an interrupted attempt is never read.
+    """
+    log = f"{path}/_commits"
+    try:
+        if spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+    except Exception:
+        pass
+    attempt = "a" + uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], "batch_id INT, attempt STRING").write.mode(
+        "append").parquet(log)
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All committed partial results under `path`, with their batch_id."""
+    parts = _committed_or_none(spark, path)
+    if parts is None:
+        return spark.createDataFrame([], schema + ", batch_id INT")
+    return parts
+
+
+def _committed_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Committed partial results under `path`, or None before the first commit."""
     try:
-        return spark.read.parquet(path)
+        commits = spark.read.parquet(f"{path}/_commits")
+        parts = spark.read.parquet(path)
     except Exception:
-        return spark.createDataFrame([], schema + ", batch_id INT")
+        return None
+    first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return parts.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def stream_clean_list(spark: SparkSession, landing: str, state_dir: str,
@@ -104,8 +135,9 @@ def stream_cleaning_summary(spark: SparkSession, landing: str, state_dir: str,
         seen = seen.where(F.col("batch_id") < batch_id).select("k")
         new = per_key.where(F.col("k").isNotNull()).join(seen, "k", "left_anti")
         new = C.address_stage(new.select("k"), lists, None, col="k")
-        _write_batch(new.select("k", "stage"), keys_path, batch_id)
-        new = spark.read.parquet(f"{keys_path}/batch_id={batch_id}").drop("batch_id")
+        _commit_batch(spark, new.select("k", "stage"), keys_path, batch_id)
+        new = _read_parts(spark, keys_path, "k STRING, stage STRING").where(
+            F.col("batch_id") == batch_id).drop("batch_id")
         tagged = per_key.join(new, "k", "left")
         nonempty = F.col("k").isNotNull()
         delta = tagged.agg(
@@ -118,8 +150,8 @@ def stream_cleaning_summary(spark: SparkSession, landing: str, state_dir: str,
             F.count(F.when(F.col("stage") == "role", 1)).alias("role_based_emails"),
             F.count(F.when(F.col("stage") == "kept", 1)).alias("final_count"),
         )
-        _write_batch(delta.select(*[F.col(c).cast("long") for c in _SUMMARY]), delta_path,
-                     batch_id)
+        _commit_batch(spark, delta.select(*[F.col(c).cast("long") for c in _SUMMARY]),
+                      delta_path, batch_id)
 
     _run(landing_stream(spark, landing).select("email").writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
@@ -137,7 +169,7 @@ def stream_domain_counts(spark: SparkSession, landing: str, state_dir: str) -> D
         counts = batch.select(F.to_date("received_at").alias("day"), dom.alias("domain")).where(
             F.col("domain").isNotNull()
         ).groupBy("day", "domain").agg(F.count(F.lit(1)).alias("rows"))
-        _write_batch(counts, parts_path, batch_id)
+        _commit_batch(spark, counts, parts_path, batch_id)
 
     _run(landing_stream(spark, landing).select("email", "received_at").writeStream
          .foreachBatch(on_batch), f"{state_dir}/checkpoint")
@@ -158,14 +190,15 @@ def stream_contact_master(spark: SparkSession, landing: str, state_dir: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         passing = C.passing_rows(batch, lists)
-        _write_batch(MS.partials(passing, ["received_at", "row_id"]), parts_path, batch_id)
+        _commit_batch(spark, MS.partials(passing, ["received_at", "row_id"]), parts_path,
+                      batch_id)
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
-    try:
-        parts = spark.read.parquet(parts_path).drop("batch_id")
-    except Exception:
+    parts = _committed_or_none(spark, parts_path)
+    if parts is None:
         return spark.createDataFrame([], _master_schema())
+    parts = parts.drop("batch_id")
     state = MS.combine_partials(parts, spark.createDataFrame([], parts.schema))
     return MS.master_view(state).select(*_MASTER_COLS)
 
@@ -190,14 +223,11 @@ def stream_verify_status(spark: SparkSession, landing: str, state_dir: str) -> D
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         key = normalize_address("email")
         latest = V.latest_results(batch, F.when(key != "", key))
-        _write_batch(latest, parts_path, batch_id)
+        _commit_batch(spark, latest, parts_path, batch_id)
 
     _run(landing_stream(spark, landing, "auth_results").writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
-    try:
-        parts = spark.read.parquet(parts_path)
-    except Exception:
-        parts = None
+    parts = _committed_or_none(spark, parts_path)
     if parts is None:
         return spark.createDataFrame([], "email STRING, status STRING, spf_valid BOOLEAN, "
                                      "dkim_valid BOOLEAN, dmarc_valid BOOLEAN, mx_valid BOOLEAN, "

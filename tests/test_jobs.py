@@ -384,3 +384,17 @@ def test_distributed_rank_is_a_permutation(spark, data_root):
                               ["h", "label_id"], "r")
     got = [r.r for r in ranked.select("r").collect()]
     assert sorted(got) == list(range(1, df.count() + 1))
+
+
+def test_batch_commits_are_exactly_once(spark, tmp_path):
+    from listwright.streaming import jobs as J
+
+    path = str(tmp_path / "parts")
+    one = spark.createDataFrame([(1,)], "x INT")
+    J._commit_batch(spark, one, path, 0)
+    J._commit_batch(spark, spark.createDataFrame([(9,)], "x INT"), path, 0)
+    # An attempt folder that never reached the commit log, as after a crash.
+    spark.createDataFrame([(7,)], "x INT").write.parquet(f"{path}/batch_id=1/attempt=azzz")
+    J._commit_batch(spark, spark.createDataFrame([(2,)], "x INT"), path, 1)
+    got = sorted((r.batch_id, r.x) for r in J._read_parts(spark, path, "x INT").collect())
+    assert got == [(0, 1), (1, 2)]
