@@ -5,8 +5,8 @@ resumes from the first unprocessed file. Results are kept as per-batch
 partial tables under `batch_id=N`, each attempt in its own folder and
 recorded in an append-only commit log; a replayed batch that is already
 logged is skipped and readers see only logged attempts, so nothing is lost,
-counted twice or deleted. The
-current table is the merge of all partials, a grouped aggregate.
+counted twice or deleted. The current table is the merge of all partials, a
+grouped aggregate.
 
 Deduplication against everything seen before uses the stream's own state
 (`dropDuplicates`) or a join against earlier batches' keys; no watermark is
