@@ -398,3 +398,24 @@ def test_batch_commits_are_exactly_once(spark, tmp_path):
     J._commit_batch(spark, spark.createDataFrame([(2,)], "x INT"), path, 1)
     got = sorted((r.batch_id, r.x) for r in J._read_parts(spark, path, "x INT").collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_upload_validation_statuses(spark, tmp_path):
+    from listwright.plans.combining import validate_uploads
+    from listwright.sources.tables import SCHEMAS
+
+    # Made-up upload catalogue: one sheet per rejection reason, one accepted.
+    sheets = spark.createDataFrame([
+        (1, 10, "a.docx", "docx", 0, None, ["email"], None, None),
+        (2, 11, "b.csv", "csv", 0, None, ["Email "], None, None),
+        (3, 12, "c.csv", "csv", 0, None, ["E-mail"], None, None),
+        (4, 13, "d.xlsx", "xlsx", 0, "S", ["x", "email address"], None, None),
+    ], SCHEMAS["sheets"])
+    rows = spark.createDataFrame([(100, 4, 0, "a@x.io") + (None,) * 11], SCHEMAS["contact_rows"])
+    base = tmp_path / "tables"
+    for name, df in (("sheets", sheets), ("contact_rows", rows)):
+        df.write.parquet(str(base / f"{name}.parquet"))
+    got = {r.sheet_id: (r.status, r.email_column, r.rows) for r in
+           validate_uploads(spark, str(base)).collect()}
+    assert got == {1: ("unsupported_format", "email", 0), 2: ("no_email_column", None, 0),
+                   3: ("empty", "E-mail", 0), 4: ("accepted", "email address", 1)}

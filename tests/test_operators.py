@@ -211,3 +211,26 @@ def test_select_category(spark):
 
     df = spark.createDataFrame([("Retail",), ("retail",), (None,)], "industry STRING")
     assert select_category(df, "industry", "Retail").count() == 1
+
+
+def test_sheet_names_unique_and_short(spark):
+    from listwright.operators.split import sheet_names
+
+    long_a = "Industrial Equipment & Machinery Wholesale A"
+    long_b = "Industrial Equipment & Machinery Wholesale B"
+    df = spark.createDataFrame([(long_a,), (long_b,), ("***",), ("Retail",)], "c STRING")
+    names = {r.c: r.sheet for r in sheet_names(df, "c").collect()}
+    assert names["Retail"] == "Retail"
+    assert len(set(names.values())) == 4
+    assert all(0 < len(v) <= 31 for v in names.values())
+
+
+def test_first_nonempty_address(spark):
+    from listwright.operators.combine import first_nonempty
+
+    df = spark.createDataFrame(
+        [(" a@x.io ", "b@x.io"), ("  ", " B@x.io"), (None, ""), ("", None)],
+        "email STRING, alt_email STRING")
+    address, source = first_nonempty("email", "alt_email")
+    got = [(r.a, r.s) for r in df.select(address.alias("a"), source.alias("s")).collect()]
+    assert got == [("a@x.io", "email"), ("B@x.io", "alt_email"), (None, None), (None, None)]
