@@ -419,3 +419,27 @@ def test_upload_validation_statuses(spark, tmp_path):
            validate_uploads(spark, str(base)).collect()}
     assert got == {1: ("unsupported_format", "email", 0), 2: ("no_email_column", None, 0),
                    3: ("empty", "E-mail", 0), 4: ("accepted", "email address", 1)}
+
+
+def test_refine_reports_files_without_address(spark):
+    from listwright.operators.combine import combine, refine_workbooks
+    from listwright.sources.tables import SCHEMAS
+
+    # Made-up workbook catalogue: file 10 has a key label on its second sheet
+    # only; file 11 has none.
+    sheets = spark.createDataFrame([
+        (1, 10, "a.xlsx", "xlsx", 0, "S1", ["name"], None, None),
+        (2, 10, "a.xlsx", "xlsx", 1, "S2", ["Email"], None, None),
+        (3, 11, "b.xlsx", "xlsx", 0, "S1", ["Email "], None, None),
+    ], SCHEMAS["sheets"])
+    base = (None,) * 11
+    rows = spark.createDataFrame([
+        (100, 1, 0, "x@y.io") + base, (101, 2, 0, "a@y.io") + base, (102, 2, 1, "a@y.io") + base,
+        (103, 2, 2, "A@y.io") + base, (104, 3, 0, "z@y.io") + base,
+    ], SCHEMAS["contact_rows"])
+    refined, failed = refine_workbooks(rows, sheets, ("xlsx", "xls"))
+    assert [r.file_id for r in failed.collect()] == [11]
+    got = sorted((r.row_id, r.email) for r in refined.collect())
+    assert got == [(100, None), (101, "a@y.io"), (103, "A@y.io")]
+    with pytest.raises(ValueError):
+        combine(rows, sheets.where("sheet_id = 3"), ("xlsx",))
