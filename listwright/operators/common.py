@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listwright.session import shared_dir
+from listwright.session import new_run_dir, shared_dir
 
 # Largest number of rows a lookup table may have to be shipped whole to every
 # executor. Above it the join falls back to a shuffle join, where adaptive
@@ -64,3 +64,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` in the shared checkpoint folder and continue from there."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_out(df: DataFrame, job: str) -> DataFrame:
+    """`df` written once as Parquet in the shared folder and read back.
+
+    The files outlive lost executors, and the result carries no partitioning.
+    A join therefore shuffles both of its sides anew, and adaptive execution
+    can split a hot key. When one side is a grouped table that keeps its
+    partitioning, Spark must leave the hot partition whole.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
