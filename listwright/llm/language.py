@@ -44,16 +44,18 @@ def _letters(text: str | None) -> bytes:
 def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                           ) -> dict[str, bytes]:
     """Dictionary bytes per language, most frequent language first."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("drawn")
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
     share = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     # A sampled document gives its share of the dictionary, from its start.
     piece = DICTIONARY_BYTES // SAMPLE_DOCUMENTS * 4
     sample = (
-        known.withColumn("place", F.row_number().over(order))
+        known.select("lang", F.xxhash64("text").alias("drawn"),
+                     F.substring("text", 1, piece * 2).alias("text"))
+        .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
-        .select("lang", "place", F.substring("text", 1, piece * 2).alias("text")).collect()
+        .select("lang", "place", "text").collect()
     )
     parts: dict[str, list[bytes]] = {x: [] for x in sorted(share, key=lambda x: (-share[x], x))}
     for row in sorted(sample, key=lambda r: r["place"]):
