@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions.text import email_length, feature_domain
-from listwright.operators.common import broadcast_if_small, distributed_rank
+from listwright.operators.common import broadcast_if_small, distributed_rank, read_if_written
 
 FEATURES = ["email_length", "domain_code"]
 
@@ -185,11 +185,8 @@ def save_model(spark: SparkSession, model: PipelineModel, codes: DataFrame, root
 
 def load_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """The most recently saved (model, domain codes) under `root`."""
-    try:
-        reg = spark.read.parquet(f"{root}/registry")
-        latest = reg.orderBy(F.desc("saved_at")).first()
-    except Exception as e:
-        raise FileNotFoundError(f"no model has been saved under {root}") from e
+    registry = read_if_written(spark, f"{root}/registry")
+    latest = None if registry is None else registry.orderBy(F.desc("saved_at")).first()
     if latest is None:
         raise FileNotFoundError(f"no model has been saved under {root}")
     return PipelineModel.load(f"{latest.path}/model"), spark.read.parquet(f"{latest.path}/codes")

@@ -14,7 +14,7 @@ from listwright.functions.text import normalize_address, strip_ws
 from listwright.operators import clean as C
 from listwright.operators import combine as K
 from listwright.operators import master as MS
-from listwright.operators.common import broadcast_if_small, distributed_rank
+from listwright.operators.common import broadcast_if_small, distributed_rank, read_if_written
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, PATTERN, STAGED_CTE, WS, contact_cols_with, norm,
 )
@@ -74,9 +74,10 @@ def resolve_email_column(spark: SparkSession, tables_dir: str,
     """Per sheet, resolve a requested address column: exact, case, or alias."""
     s = Tables(spark, tables_dir).sheets
     r = H.resolve_label("header", requested)
-    return s.select("sheet_id", r.alias("r")).select(
-        "sheet_id", F.col("r.label").alias("email_column"), F.col("r.match").alias("match"),
-    ).join(s.select("sheet_id", "header"), "sheet_id").select(
+    return s.select("sheet_id", "header", r.alias("r")).select(
+        "sheet_id", "header", F.col("r.label").alias("email_column"),
+        F.col("r.match").alias("match"),
+    ).select(
         "sheet_id", "email_column", "match",
         F.when(F.col("email_column").isNull(),
                F.concat(F.lit("no email column; columns: "), F.array_join("header", ", ")))
@@ -150,22 +151,28 @@ def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4
     state_dir = state_dir or new_run_dir(spark, "upsert_contact_master")
     log_path = f"{state_dir}/log"
 
+    # Sheets uploaded since the last run form new batches after the known ones.
     plan_path = f"{state_dir}/batches"
-    try:
-        sheet_batches = spark.read.parquet(plan_path)
-    except Exception:
-        ranked = distributed_rank(t.sheets.select("sheet_id"), ["sheet_id"], "_rank")
-        per_batch = max(1, -(-t.sheets.count() // batches))
-        ranked.select(
-            "sheet_id", ((F.col("_rank") - 1) / per_batch).cast("int").alias("batch")
-        ).write.parquet(plan_path)
-        sheet_batches = spark.read.parquet(plan_path)
+    planned = read_if_written(spark, plan_path)
+    new, last = t.sheets.select("sheet_id").distinct(), -1
+    if planned is not None:
+        new = new.join(planned, "sheet_id", "left_anti")
+        last = planned.agg(F.max("batch")).first()[0]
+    count = new.count()
+    if count:
+        per_batch = -(-count // batches)
+        distributed_rank(new, ["sheet_id"], "_rank").select(
+            "sheet_id", (F.floor((F.col("_rank") - 1) / per_batch) + last + 1).cast("int")
+            .alias("batch")
+        ).write.mode("append").parquet(plan_path)
+        planned = spark.read.parquet(plan_path)
+    if planned is None:
+        return spark.createDataFrame([], _MASTER_SCHEMA)
+    sheet_batches = planned
     batch_ids = sorted(r.batch for r in sheet_batches.select("batch").distinct().collect())
 
-    try:
-        applied = {r.batch: r.path for r in spark.read.parquet(log_path).collect()}
-    except Exception:
-        applied = {}
+    log = read_if_written(spark, log_path)
+    applied = {r.batch: r.path for r in log.collect()} if log is not None else {}
     pending = [b for b in batch_ids if b not in applied]
     current = max(applied) if applied else None
     if pending:

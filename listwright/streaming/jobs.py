@@ -25,7 +25,7 @@ from listwright.functions.text import email_domain, normalize_address
 from listwright.operators import clean as C
 from listwright.operators import master as MS
 from listwright.operators import verify as V
-from listwright.operators.common import keep_first
+from listwright.operators.common import keep_first, read_if_written
 from listwright.sources.tables import CONTACT_COLUMNS, SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,11 +64,9 @@ def _commit_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int)
     left by an interrupted attempt is never read.
     """
     log = f"{path}/_commits"
-    try:
-        if spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-    except Exception:
-        pass
+    logged = read_if_written(spark, log)
+    if logged is not None and not logged.where(F.col("batch_id") == batch_id).isEmpty():
+        return
     attempt = "a" + uuid.uuid4().hex[:12]
     df.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(batch_id, attempt)], "batch_id INT, attempt STRING").write.mode(
@@ -85,11 +83,10 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _committed_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Committed partial results under `path`, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(f"{path}/_commits")
-        parts = spark.read.parquet(path)
-    except Exception:
+    commits = read_if_written(spark, f"{path}/_commits")
+    if commits is None:
         return None
+    parts = spark.read.parquet(path)
     first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return parts.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -98,22 +95,28 @@ def stream_clean_list(spark: SparkSession, landing: str, state_dir: str,
                       block_rules: DataFrame | None = None) -> DataFrame:
     """Append each surviving address once, from its first-arriving row.
 
-    Row-level checks run per batch against the static block lists; the
-    stream's deduplication state remembers every address already emitted. The
-    file sink's commit log makes each append exactly-once.
+    Within a batch the row that was received first is kept, and only if no earlier
+    batch had its address. Files are taken in the order in which they landed.
     """
-    _use_rocksdb(spark)
     lists = C.block_lists(spark, block_rules)
-    rows = C.passing_rows(landing_stream(spark, landing), lists)
-    survivors = rows.dropDuplicates(["a"]).select(
-        *[F.col("a").alias(c) if c == "email" else F.col(c) for c in CONTACT_COLUMNS]
-    )
     out = f"{state_dir}/survivors"
-    q = (survivors.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{state_dir}/checkpoint")
-         .trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    return spark.read.schema(SCHEMAS["contact_rows"]).parquet(out)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        first = keep_first(C.passing_rows(batch, lists), ["a"], ["received_at", "row_id"])
+        seen = _committed_or_none(spark, out)
+        if seen is not None:
+            seen = seen.where(F.col("batch_id") < batch_id).select(F.col("email").alias("a"))
+            first = first.join(seen, "a", "left_anti")
+        _commit_batch(spark, first.select(
+            *[F.col("a").alias(c) if c == "email" else F.col(c) for c in CONTACT_COLUMNS]
+        ), out, batch_id)
+
+    _run(landing_stream(spark, landing).writeStream.foreachBatch(on_batch),
+         f"{state_dir}/checkpoint")
+    found = _committed_or_none(spark, out)
+    if found is None:
+        return spark.createDataFrame([], SCHEMAS["contact_rows"])
+    return found.select(*CONTACT_COLUMNS)
 
 
 _SUMMARY = ["original_count", "empty_removed", "duplicates_removed", "invalid_format",
