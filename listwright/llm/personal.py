@@ -31,7 +31,7 @@ KINDS = list(PATTERNS)
 # What every match of a kind contains: texts without it aren't searched.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 # A label and what it labels.
-LABELLED = r"(?<!\p{L})\p{L}{2,20}\x20?[:=#]\x20{0,2}[^\s,;<>]{5,60}"
+LABELLED = r"(?<!\p{L})\p{L}{2,20}\x20?[:=#]\x20{0,2}[^\s,;<>]{2,60}"
 
 ROUNDS = 3
 SURE = 0.9
@@ -104,21 +104,24 @@ def _discovered(labelled: DataFrame) -> DataFrame:
     edges = write_out(labelled.groupBy("pattern", "instance").agg(
         F.max("kind").alias("kind"), F.count(F.lit(1)).alias("n")), "personal-edges")
     seeded = edges.where("kind is not null").groupBy("pattern", "kind").agg(
-        F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+        F.sum("n").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     best = write_out(seeded.groupBy("pattern").agg(
         F.max_by("kind", F.struct("seeds", "kind")).alias("of")), "personal-patterns")
     graph = write_out(edges.join(best, "pattern").select(
-        "pattern", "instance", "of", (F.col("kind") == F.col("of")).alias("seed")), "personal-graph")
+        "pattern", "instance", "n", "of", (F.col("kind") == F.col("of")).alias("seed")), "personal-graph")
     instances = graph.groupBy("instance", "of").agg(
         F.max(F.when(F.col("seed"), 1.0).otherwise(0.0)).alias("score"))
     for _ in range(ROUNDS):
         patterns = write_out(graph.join(write_out(instances, "personal-instances"), ["instance", "of"])
-                             .groupBy("pattern", "of").agg(F.avg("score").alias("good")),
+                             .groupBy("pattern", "of").agg(
+                                 (F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("good")),
                              "personal-scores")
         instances = graph.join(patterns, ["pattern", "of"]).groupBy("instance", "of").agg(
             F.greatest(F.max(F.when(F.col("seed"), 1.0).otherwise(0.0)), F.avg("good")).alias("score"))
     good = write_out(patterns.where(F.col("good") >= SURE), "personal-good")
-    return labelled.where("kind is null").join(good, "pattern").select(
+    # A value is an identifier if it is long enough and holds some digits or an @.
+    new = (F.length("instance") >= 5) & F.col("instance").rlike("@|[0-9].*[0-9].*[0-9]")
+    return labelled.where(F.col("kind").isNull() & new).join(good, "pattern").select(
         "row", "start", F.col("of").alias("kind"), "end")
 
 
@@ -126,7 +129,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: id, base (spans of the fixed patterns) and spans (all)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     labelled = F.when(text.rlike("[:=#]"), F.filter(_found(text, LABELLED),
-                                                    lambda s: s["match"].rlike(r"[0-9@].*[0-9@.]")))
+                                                    lambda s: s["match"].rlike("[0-9@]")))
     rows = write_out(docs.select(
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
         base_spans(text).alias("base"), labelled.alias("labelled")), "personal-spans")
