@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.functions.text import email_domain, normalize_address
-from listwright.operators.common import broadcast_if_small
 
 
 def approx_email_stats(df: DataFrame, email_col: str = "email", lg_k: int = 16) -> DataFrame:
@@ -63,31 +62,16 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float],
     )
 
 
-def approx_distinct_by_domain(df: DataFrame, email_col: str = "email", lg_k: int = 14,
-                              exact_below: int = 2000) -> DataFrame:
+def approx_distinct_by_domain(df: DataFrame, email_col: str = "email", lg_k: int = 14) -> DataFrame:
     """(domain, addresses, rows): distinct normalized addresses per domain.
 
-    One pass builds a HyperLogLog sketch (relative error near 1% at lg_k 14)
-    and a row count per domain. Domains
-    whose estimate is under `exact_below` are then counted exactly, which is
-    cheap because only small domains take part; large ones keep the estimate.
+    One theta sketch per domain, built in a single pass: exact up to 2^lg_k
+    addresses, with a relative standard error near 0.8% beyond that at lg_k 14.
     """
     a = normalize_address(email_col)
-    keyed = df.select(a.alias("address")).withColumn("domain", email_domain("address")).where(
-        F.col("domain").isNotNull()
-    )
-    sketch = keyed.groupBy("domain").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("address", lg_k)).alias("est"),
+    keyed = df.select(a.alias("address")).withColumn("domain", email_domain("address"))
+    return keyed.where(F.col("domain").isNotNull()).groupBy("domain").agg(
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg("address", lg_k)))
+        .cast("long").alias("addresses"),
         F.count(F.lit(1)).alias("rows"),
     )
-    small = sketch.where(F.col("est") < exact_below).select("domain")
-    exact = (
-        keyed.join(broadcast_if_small(small), "domain", "left_semi")
-        .groupBy("domain", "address").agg(F.lit(1).alias("_one"))
-        .groupBy("domain").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, "domain", "left").select(
-        "domain",
-        F.coalesce("exact", "est").cast("long").alias("addresses"),
-        F.col("rows").cast("long"),
-    )

@@ -35,19 +35,19 @@ def keep_first(df: DataFrame, keys: list[str | Column], order: list[Column | str
 def distributed_rank(df: DataFrame, order: list[str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based global rank in `order` without funnelling rows into one task.
 
-    Rows are range-partitioned on the order columns and numbered within each
-    partition; that result is checkpointed once, because range bounds come
+    Rows are range-partitioned on the order columns, sorted and numbered within
+    each partition; that result is checkpointed once, because range bounds come
     from a sample and a second evaluation could draw other bounds. The small
     table of per-partition counts then turns local numbers into global ones.
     `order` must identify rows uniquely for the rank to be reproducible.
     """
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions", "1")), 1)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
-    local = cut_lineage(ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    ))
+    # The generated id holds the partition in its upper bits and the row's
+    # place in that partition in the lower 33.
+    numbered = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                           .withColumn("_id", F.monotonically_increasing_id()))
+    local = numbered.select(
+        *df.columns, F.shiftright("_id", 33).alias("_pid"),
+        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
     counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
     # One row per partition: an unpartitioned window over a handful of rows.
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

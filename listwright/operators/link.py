@@ -4,7 +4,8 @@ Rows are nodes; two rows are linked when they share a key of the same kind.
 Each key's rows are first tied to the key's smallest row (a star, not all
 pairs), then connected components are found by iterated minimum-label
 propagation with pointer jumping. Each round is a join and a grouped
-minimum, and its result is checkpointed to cut the lineage.
+minimum. Every table that a round joins is written out first, so that a hot
+address or a large component can be split over several tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.text import digits_only, matches_email_format, normalize_address
-from listwright.operators.common import cut_lineage
+from listwright.operators.common import write_out
 
 
 def contact_keys(rows: DataFrame, id_col: str = "row_id", min_phone_digits: int = 7) -> DataFrame:
@@ -35,7 +36,7 @@ def star_edges(keys: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) tying every row of a key to the key's
     smallest row; the minimum is a partial aggregate, so hot keys are cheap.
     Repeated edges are kept: they cannot change a minimum."""
-    centers = keys.groupBy("key").agg(F.min("id").alias("center"))
+    centers = write_out(keys.groupBy("key").agg(F.min("id").alias("center")), "link-centers")
     e = keys.join(centers, "key").where(F.col("id") != F.col("center"))
     both = F.array(
         F.struct(F.col("id").alias("src"), F.col("center").alias("dst")),
@@ -50,20 +51,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Labels only ever decrease, so a round changed nothing exactly when the
     sum of labels did not move; that check is one aggregate, not a join.
     """
-    labels = cut_lineage(nodes.select(F.col("id"), F.col("id").alias("label")))
-    # Edges are the largest input of every round: checkpointed once, hash
-    # partitioned on the join key, so each round shuffles only the labels.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    edges = cut_lineage(edges.repartition(parts, "dst"))
+    labels = write_out(nodes.select(F.col("id"), F.col("id").alias("label")), "component-labels")
+    edges = write_out(edges.select("src", "dst"), "component-edges")
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         via = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
         )
-        hop = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
+        hop = write_out(labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label")),
+                        "component-hops")
         parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
         jumped = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
-        labels = cut_lineage(jumped)
+        labels = write_out(jumped, "component-labels")
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             break

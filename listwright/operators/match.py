@@ -1,8 +1,9 @@
 """Joining lists: enrich by address, flag membership, suppress, overlap.
 
 Every membership test is an equi-join against a table with one row per
-address, so the row counts of the contact list never multiply, and hot
-addresses are split by adaptive skew-join handling.
+address, so the row counts of the contact list never multiply. That table is
+written out first: the join then shuffles both sides anew, and adaptive
+execution can split a hot address.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.text import normalize_address, yes_no
-from listwright.operators.common import keep_first
+from listwright.operators.common import keep_first, write_out
 
 
 def merge_key(email_col: str = "email"):
@@ -27,8 +28,9 @@ def merge_by_email(source: DataFrame, target: DataFrame, email_col: str = "email
     Columns are the source's, then the target-only ones; on shared columns
     the target's value wins, even when null. Duplicate target rows all stay.
     """
-    src = keep_first(source.withColumn("_key", merge_key(email_col)).where(F.col("_key").isNotNull()),
-                     ["_key"], [F.desc(source_order)])
+    src = write_out(
+        keep_first(source.withColumn("_key", merge_key(email_col)).where(F.col("_key").isNotNull()),
+                   ["_key"], [F.desc(source_order)]), "merge-latest")
     tgt = target.withColumn("_key", merge_key(email_col)).where(F.col("_key").isNotNull())
     shared = [c for c in source.columns if c in target.columns]
     tgt_only = [c for c in target.columns if c not in source.columns]
@@ -40,7 +42,8 @@ def merge_by_email(source: DataFrame, target: DataFrame, email_col: str = "email
 
 def merge_summary(source: DataFrame, target: DataFrame, email_col: str = "email") -> DataFrame:
     """source_rows, target_rows and matched target rows of a merge."""
-    keys = source.select(merge_key(email_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = write_out(source.select(merge_key(email_col).alias("_key"))
+                     .where(F.col("_key").isNotNull()).distinct(), "merge-keys")
     tgt = target.select(merge_key(email_col).alias("_key")).join(
         keys.withColumn("_hit", F.lit(1)), "_key", "left"
     )
@@ -73,11 +76,11 @@ def flag_memberships(rows: DataFrame, pairs: DataFrame, list_names: list[str],
     clash = [n for n in list_names if n in rows.columns]
     if clash and not overwrite:
         raise ValueError(f"flag columns would overwrite {clash}")
-    sets = membership_sets(
+    sets = write_out(membership_sets(
         pairs.where(F.col("list").isin(*list_names)).select(
             F.col("email").alias("_addr"), F.col("list")
         ), "_addr", "list",
-    )
+    ), "match-sets")
     joined = rows.join(sets, rows[email_col] == sets["_addr"], "left")
     kept = [c for c in rows.columns if c not in list_names]
     flags = [yes_no(F.array_contains(F.col("_lists"), F.lit(n))).alias(n) for n in list_names]
@@ -96,7 +99,8 @@ def suppressed_addresses(wide: DataFrame, columns: list[str]) -> DataFrame:
     pairs = unpivot_lists(wide, columns).select(
         normalize_address("email").alias("address"), "list"
     )
-    return pairs.groupBy("address").agg(F.array_sort(F.collect_set("list")).alias("lists"))
+    return write_out(pairs.groupBy("address").agg(F.array_sort(F.collect_set("list")).alias("lists")),
+                     "suppressed-addresses")
 
 
 def tag_suppressed(rows: DataFrame, suppressed: DataFrame, email_col: str = "email") -> DataFrame:

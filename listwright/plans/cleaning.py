@@ -49,7 +49,7 @@ def clean_list(spark: SparkSession, tables_dir: str, output_format: str = "parqu
         *SUMMARY_COLUMNS
     ).write.parquet(f"{out}/summary")
     if output_format == "csv":
-        return read_csv_lists(spark, f"{out}/survivors", SCHEMAS["contact_rows"])
+        return read_csv_lists(spark, f"{out}/survivors", SCHEMAS["contact_rows"], null_tokens=())
     return spark.read.parquet(f"{out}/survivors")
 
 

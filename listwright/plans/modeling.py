@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions.headers import resolve_column
 from listwright.operators import ml as ML
-from listwright.operators.common import cut_lineage
+from listwright.operators.common import cut_lineage, write_out
 from listwright.plans.sql_common import WS
 from listwright.session import new_run_dir, shared_dir
 from listwright.sources.files import address_lines
@@ -73,25 +73,12 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.classification_report(test, "label", "prediction")
 
 
-def _model(spark: SparkSession, tables_dir: str, train_if_missing: bool):
-    root = model_root(spark, tables_dir)
-    try:
-        return ML.load_model(spark, root)
-    except FileNotFoundError:
-        if not train_if_missing:
-            raise
-        _train(spark, tables_dir)
-        return ML.load_model(spark, root)
-
-
-def predict_validity(spark: SparkSession, tables_dir: str,
-                     train_if_missing: bool = True) -> DataFrame:
+def predict_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid or Invalid for every non-blank pasted line, by the saved model.
 
-    With `train_if_missing` off, a missing model raises FileNotFoundError
-    naming the folder searched; otherwise the model is trained first.
+    When none has been saved, FileNotFoundError names the folder searched.
     """
-    model, codes = _model(spark, tables_dir, train_if_missing)
+    model, codes = ML.load_model(spark, model_root(spark, tables_dir))
     lines = address_lines(Tables(spark, tables_dir).pasted_lines, "line", "email")
     feats = ML.encode_domains(ML.features(lines), codes)
     scored = ML.predict(model, feats)
@@ -99,16 +86,20 @@ def predict_validity(spark: SparkSession, tables_dir: str,
                          ML.verdict().alias("verdict"))
 
 
-def score_contact_list(spark: SparkSession, tables_dir: str,
-                       train_if_missing: bool = True) -> DataFrame:
-    """Valid or Invalid for every distinct raw address of the contact list;
-    the verdict table is written and returned."""
-    model, codes = _model(spark, tables_dir, train_if_missing)
+def score_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid or Invalid for every distinct raw address of the contact list, by
+    the saved model; the verdict table is written and returned.
+
+    The model sees only length and domain code, so each distinct pair of them
+    is scored once.
+    """
+    model, codes = ML.load_model(spark, model_root(spark, tables_dir))
     addrs = Tables(spark, tables_dir).contact_rows.select("email").where(
         F.col("email").isNotNull()
     ).distinct()
     feats = ML.encode_domains(ML.features(addrs), codes)
-    verdicts = ML.predict(model, feats).select(
+    scored = write_out(ML.predict(model, feats.select(*ML.FEATURES).distinct()), "scored-features")
+    verdicts = feats.join(scored, ML.FEATURES).select(
         "email", "email_length", "domain", "prediction", ML.verdict().alias("verdict")
     )
     out = new_run_dir(spark, "score_contact_list")

@@ -292,7 +292,7 @@ def test_prediction_needs_a_saved_model(spark, sf0001, tmp_path, monkeypatch):
 
     monkeypatch.setattr(modeling, "model_root", lambda s, d: str(tmp_path / "none"))
     with pytest.raises(FileNotFoundError):
-        modeling.predict_validity(spark, sf0001, train_if_missing=False)
+        modeling.predict_validity(spark, sf0001)
 
 
 def test_pasted_text_files(spark, tmp_path):
