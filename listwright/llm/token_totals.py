@@ -42,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -
             counts = []
             for at in range(0, batch.num_rows, 64):
                 texts = [x or "" for x in batch.column("text").slice(at, 64).to_pylist()]
-                counts += [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+                counts += [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())],
                                              names=["doc_id", "tokens"])
 
