@@ -2,9 +2,9 @@
 
 Any two equal 100-byte strings hold the same anchor: the 32-byte piece whose hash is the
 lowest in them. So only anchors that may occur twice matter, which a Bloom filter tells.
-Their surroundings are gathered by anchor, and there every 100-byte string is compared by
-hash with the ones before it. This finds exactly the repeats that sorted suffixes with a
-common prefix of 100 bytes would show, without sorting the texts.
+Their surroundings are dealt by anchor into shards. Each shard gets a suffix array by
+induced sorting; suffixes that share 100 bytes with their neighbour are repeats, all but
+the earliest.
 
 Earlier means a smaller id, or an earlier start in the same document; strings are judged
 on the texts as given, and overlaps count. A null text has no bytes. Ids are expected to
@@ -18,15 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.llm import bloom
+from listwright.llm.suffixes import common_prefixes, suffix_array
 from listwright.llm.words import chunks, mix, powers, text_bytes
 from listwright.operators.common import write_out
 
 REPEATED_BYTES = 100
 ANCHOR_BYTES = 32
+# Surroundings that are sorted together, unless one anchor has more different ones.
+SHARD_BYTES = 4 << 20
 _REACH = REPEATED_BYTES - ANCHOR_BYTES
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -82,45 +86,78 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ], names=["anchor", "id", "start", "before", "bytes"])
 
 
+def _joined(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(one text of all pieces, where each starts): a 1 ends every piece, a 0 the text."""
+    offsets = np.frombuffer(pieces.buffers()[1], np.int32)[
+        pieces.offset:pieces.offset + len(pieces) + 1].astype(np.int64)
+    data = np.frombuffer(pieces.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    size = np.diff(offsets)
+    joined = np.ones(len(data) + len(size) + 1, np.uint16)
+    joined[np.arange(len(data)) + np.repeat(np.arange(len(size)), size)] = data + np.uint16(2)
+    joined[-1] = 0
+    return joined, offsets - offsets[0] + np.arange(len(size) + 1)
+
+
+def _sort_shard(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """(runs of repeated strings, the rows to compare later ones of the last anchor with)."""
+    ids, start = np.asarray(rows["id"]), np.asarray(rows["start"]) - np.asarray(rows["before"])
+    order = np.lexsort((start, ids))
+    ids, start, rows = ids[order], start[order], rows.take(pa.array(order))
+    # Equal surroundings are sorted once, for the earliest of them.
+    coded = rows["bytes"].combine_chunks().dictionary_encode()
+    code = np.asarray(coded.indices)
+    _, first = np.unique(code, return_index=True)
+    size = np.asarray(pc.binary_length(coded.dictionary)).astype(np.int64)
+    copy = np.flatnonzero(((ids != ids[first[code]]) | (start != start[first[code]]))
+                          & (size[code] >= REPEATED_BYTES))
+
+    text, begin = _joined(coded.dictionary)
+    suffixes = suffix_array(text, REPEATED_BYTES)
+    owner = np.repeat(np.arange(len(size)), size + 1)
+    same = common_prefixes(text, suffixes)[suffixes] >= REPEATED_BYTES
+    same[1:] &= begin[owner[suffixes[1:]]] + size[owner[suffixes[1:]]] - suffixes[1:] >= REPEATED_BYTES
+    member = np.flatnonzero(same | np.append(same[1:], False))
+    at, heads = suffixes[member], np.flatnonzero(~same[member])
+    earliest = np.repeat(np.minimum.reduceat(at, heads), np.diff(heads, append=len(at))) if len(at) else at
+
+    def place(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = first[owner[x]]
+        return ids[row], start[row] + x - begin[owner[x]]
+
+    (a, a_start), (b, b_start) = place(at), place(earliest)
+    gone = np.sort(at[(a != b) | (a_start != b_start)])
+    new = np.diff(gone, prepend=-2) > 1
+    head, tail = gone[new], gone[np.append(new[1:], True)] if len(gone) else gone
+    (run_ids, low), (_, high) = place(head), place(tail)
+    runs = pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate((ids[copy], run_ids))), pa.array(np.concatenate((start[copy], low))),
+         pa.array(np.concatenate((start[copy] + size[code[copy]], high + REPEATED_BYTES)))],
+        names=["id", "start", "end"])
+
+    anchor = np.asarray(rows["anchor"])
+    last = anchor[np.argmax(order)]
+    held = np.unique(code[anchor == last])
+    fresh = size - REPEATED_BYTES + 1 > np.bincount(owner[gone], minlength=len(size))
+    kept = rows.take(pa.array(first[held[fresh[held]]]))
+    return runs, kept.set_column(0, "anchor", pa.array(np.full(len(kept), last)))
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated strings, from surroundings sorted by anchor, id and start."""
-    seen_anchor, seen = None, [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    waiting, size, enough = [], 0, SHARD_BYTES
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, ids, start, before = (np.asarray(batch.column(k)) for k in range(4))
-        column = batch.column("bytes")
-        offsets = np.frombuffer(column.buffers()[1], np.int32)[
-            column.offset:column.offset + len(column) + 1].astype(np.int64)
-        data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
-        counts = np.maximum(np.diff(offsets) - REPEATED_BYTES + 1, 0)
-        row = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        # Equal strings have the anchor at the same place.
-        hashes = _piece_hashes(data, REPEATED_BYTES)[offsets[row] + place]
-        key = mix(hashes ^ mix(anchor[row].view(np.uint64) + (before[row] - place).astype(np.uint64)))
-        from_ = start[row] - before[row] + place
-        if anchor[0] != seen_anchor:
-            seen = [x[:0] for x in seen]
-        skip = len(seen[0])
-        key, owner, begin = (np.concatenate(x) for x in zip(seen, (key, ids[row], from_)))
-        _, first, group = np.unique(key, return_index=True, return_inverse=True)
-        again = (owner != owner[first[group]]) | (begin != begin[first[group]])
-        # The open anchor's strings are kept for the next rows, each once.
-        seen_anchor = anchor[-1]
-        same = np.concatenate((np.full(skip, anchor[0] == seen_anchor), anchor[row] == seen_anchor))
-        keep = first[same[first]]
-        keep.sort()
-        seen = [key[keep], owner[keep], begin[keep]]
-
-        at = np.flatnonzero(again[skip:])
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) > 1) | (row[at][1:] != row[at][:-1])
-        head, tail = at[new], at[np.append(new[1:], True)] if len(at) else at
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row[head]]), pa.array(from_[head]), pa.array(from_[tail] + REPEATED_BYTES)],
-            names=["id", "start", "end"])
+        waiting.append(pa.Table.from_batches([batch]))
+        size += batch.nbytes
+        if size >= enough:
+            runs, kept = _sort_shard(pa.concat_tables(waiting))
+            yield runs
+            waiting, size = [kept], kept.nbytes
+            # What an anchor keeps is sorted again only with as much that is new.
+            enough = max(SHARD_BYTES, 2 * size)
+    if waiting:
+        yield _sort_shard(pa.concat_tables(waiting))[0]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
