@@ -111,17 +111,27 @@ def _sort_shard(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
     copy = np.flatnonzero(((ids != ids[first[code]]) | (start != start[first[code]]))
                           & (size[code] >= REPEATED_BYTES))
 
-    text, begin = _joined(coded.dictionary)
+    # An anchor with only one kind of surroundings has no other repeats.
+    anchor = np.asarray(rows["anchor"])
+    _, group = np.unique(anchor, return_inverse=True)
+    some = np.empty(len(anchor), np.int64)
+    some[group] = code
+    varied = np.zeros(len(anchor), bool)
+    varied[group[code != some[group]]] = True
+    sorted_ = np.unique(code[varied[group]])
+
+    text, begin = _joined(coded.dictionary.take(pa.array(sorted_)))
     suffixes = suffix_array(text, REPEATED_BYTES)
-    owner = np.repeat(np.arange(len(size)), size + 1)
-    same = common_prefixes(text, suffixes)[suffixes] >= REPEATED_BYTES
-    same[1:] &= begin[owner[suffixes[1:]]] + size[owner[suffixes[1:]]] - suffixes[1:] >= REPEATED_BYTES
+    owner = np.repeat(np.arange(len(sorted_)), size[sorted_] + 1)
+    end = np.append(np.repeat(begin[1:] - 1, size[sorted_] + 1), 0)
+    same = ((common_prefixes(text, suffixes)[suffixes] >= REPEATED_BYTES)
+            & (end[suffixes] - suffixes >= REPEATED_BYTES))
     member = np.flatnonzero(same | np.append(same[1:], False))
     at, heads = suffixes[member], np.flatnonzero(~same[member])
     earliest = np.repeat(np.minimum.reduceat(at, heads), np.diff(heads, append=len(at))) if len(at) else at
 
     def place(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        row = first[owner[x]]
+        row = first[sorted_[owner[x]]]
         return ids[row], start[row] + x - begin[owner[x]]
 
     (a, a_start), (b, b_start) = place(at), place(earliest)
@@ -134,10 +144,9 @@ def _sort_shard(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
          pa.array(np.concatenate((start[copy] + size[code[copy]], high + REPEATED_BYTES)))],
         names=["id", "start", "end"])
 
-    anchor = np.asarray(rows["anchor"])
     last = anchor[np.argmax(order)]
     held = np.unique(code[anchor == last])
-    fresh = size - REPEATED_BYTES + 1 > np.bincount(owner[gone], minlength=len(size))
+    fresh = size - REPEATED_BYTES + 1 > np.bincount(sorted_[owner[gone]], minlength=len(size))
     kept = rows.take(pa.array(first[held[fresh[held]]]))
     return runs, kept.set_column(0, "anchor", pa.array(np.full(len(kept), last)))
 

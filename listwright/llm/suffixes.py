@@ -35,7 +35,7 @@ def _induce(s: np.ndarray, rising: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes in order, given the seeds in order."""
     count = np.bincount(s)
     first = np.concatenate(([0], np.cumsum(count)))
-    found = np.zeros(len(s), np.int64)
+    found = np.zeros(len(s), np.int32)
     found[0] = len(s) - 1
 
     def place(known: np.ndarray, free: np.ndarray, up: bool) -> None:
@@ -98,11 +98,12 @@ def suffix_array(s: np.ndarray, depth: int) -> np.ndarray:
         after = np.zeros(m, np.int64)
         after[:max(m - reach, 0)] = name[reach:]
         key = name * (m + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         name[order] = np.cumsum(np.concatenate(([True], key[1:] != key[:-1])))
         reach *= 2
-    return _induce(s, rising, seeds[order])
+    # Ties stay in text order, which leaves fewer prefixes to compare.
+    return _induce(s, rising, seeds[np.argsort(name, kind="stable")])
 
 
 def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
