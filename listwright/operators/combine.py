@@ -110,15 +110,15 @@ def _widen(types: list[str]) -> str:
 def union_inputs(frames: list[DataFrame], email_col: str | None = None) -> DataFrame:
     """Stack inputs by column name, in the order given, gaps filled with null.
 
-    Each input's address column (found by its aliases) is renamed to the
-    first input's, so 'email' and 'Email' are one column. Columns whose types
+    Each input's address column (found by its aliases) gets the name that it has in the
+    first input with one, so 'email' and 'Email' are one column. Columns whose types
     differ are widened to a common number type, or else read as text. `_input`
     numbers the inputs from 0, so (`_input`, the input's own row order) keeps
-    list order. No input is an error.
+    list order. No input, or none with an address column, is an error.
     """
     if not frames:
         raise ValueError("no input to combine")
-    key = email_col or detect_email_column(frames[0].columns)
+    key = email_col or detect_email_column([c for f in frames for c in f.columns])
     renamed = []
     for f in frames:
         try:

@@ -61,6 +61,21 @@ def distributed_rank(df: DataFrame, order: list[str], rank_col: str = "rank") ->
     )
 
 
+def running_total(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
+    """Add the sum of `value` over all rows up to each one in `order`, range by range.
+
+    `order` must identify rows uniquely. As in `distributed_rank`, the ranges are
+    checkpointed, and only one sum per range meets in a single task.
+    """
+    ranges = cut_lineage(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_pid").agg(F.sum(value).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy(*order)
+    return ranges.join(F.broadcast(offsets), "_pid").withColumn(
+        out, F.col("_off") + F.sum(value).over(within)).drop("_pid", "_off")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` in the shared checkpoint folder and continue from there."""
     shared_dir(df.sparkSession)

@@ -14,7 +14,7 @@ from listwright.functions.text import normalize_address, strip_ws
 from listwright.operators import clean as C
 from listwright.operators import combine as K
 from listwright.operators import master as MS
-from listwright.operators.common import broadcast_if_small, distributed_rank, read_if_written
+from listwright.operators.common import broadcast_if_small, distributed_rank, read_if_written, running_total
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, PATTERN, STAGED_CTE, WS, contact_cols_with, norm,
 )
@@ -134,6 +134,25 @@ def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("files") >= 2)
 
 
+def new_addresses_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file, in order of upload: its rows and distinct addresses, those that
+    no earlier file had, and how many the whole list then holds."""
+    t = Tables(spark, tables_dir)
+    files = t.sheets.groupBy("file_id").agg(F.min("uploaded_at").alias("uploaded_at"))
+    sheets = t.sheets.select("sheet_id", "file_id").distinct().join(files, "file_id")
+    held = t.contact_rows.select("sheet_id", normalize_address("email").alias("address")).join(
+        broadcast_if_small(sheets), "sheet_id"
+    ).groupBy("uploaded_at", "file_id", "address").agg(F.count(F.lit(1)).alias("rows"))
+    known = F.coalesce(F.col("address") != "", F.lit(False))
+    sizes = held.groupBy("file_id").agg(F.sum("rows").alias("rows"), F.count_if(known).alias("addresses"))
+    first = held.where(known).groupBy("address").agg(
+        F.min(F.struct("uploaded_at", "file_id")).alias("first"))
+    new = first.groupBy("first.file_id").agg(F.count(F.lit(1)).alias("new_addresses"))
+    counted = files.join(sizes, "file_id", "left").join(new, "file_id", "left").fillna(0).select(
+        "file_id", "uploaded_at", "rows", "addresses", "new_addresses")
+    return running_total(counted, ["uploaded_at", "file_id"], "new_addresses", "total_addresses")
+
+
 def upsert_contact_master(spark: SparkSession, tables_dir: str, batches: int = 4,
                           state_dir: str | None = None) -> DataFrame:
     """Keep a master table keyed by normalized address, merging uploaded
@@ -307,6 +326,26 @@ WHERE {norm('c.email')} IS NOT NULL AND {norm('c.email')} <> ''
 GROUP BY 1 HAVING count(DISTINCT s.file_id) >= 2
 """
 
+NEW_ADDRESSES_BY_FILE_SQL = f"""
+WITH files AS (SELECT file_id, min(uploaded_at) AS uploaded_at FROM sheets GROUP BY 1),
+held AS (
+  SELECT s.file_id, {norm('c.email')} AS a FROM contact_rows c
+  JOIN (SELECT DISTINCT sheet_id, file_id FROM sheets) s USING (sheet_id)
+),
+sizes AS (
+  SELECT file_id, count(*) AS n, count(DISTINCT a) FILTER (a <> '') AS addresses FROM held GROUP BY 1
+),
+placed AS (
+  SELECT file_id, row_number() OVER (PARTITION BY a ORDER BY uploaded_at, file_id) AS place
+  FROM (SELECT DISTINCT file_id, a FROM held WHERE a <> '') JOIN files USING (file_id)
+),
+new AS (SELECT file_id, count(*) AS n FROM placed WHERE place = 1 GROUP BY 1)
+SELECT f.file_id, f.uploaded_at, coalesce(s.n, 0) AS rows, coalesce(s.addresses, 0) AS addresses,
+       coalesce(new.n, 0) AS new_addresses,
+       sum(coalesce(new.n, 0)) OVER (ORDER BY f.uploaded_at, f.file_id)::BIGINT AS total_addresses
+FROM files f LEFT JOIN sizes s USING (file_id) LEFT JOIN new USING (file_id)
+"""
+
 UPSERT_CONTACT_MASTER_SQL = f"""
 WITH {BLOCK_LISTS_CTE},
 mx AS (SELECT NULL::VARCHAR AS mx_domain WHERE false),

@@ -193,8 +193,12 @@ def test_union_inputs_aligns_names_and_types(spark):
     rows = sorted(got.collect(), key=lambda r: r._input)
     assert [(r.email, r.phone, r._input) for r in rows] == [
         ("a@x.io", "555-0101", 0), ("b@x.io", "5550102", 1), (None, None, 2)]
-    with pytest.raises(ValueError):
-        union_inputs([])
+    late = union_inputs([c, b, a])
+    assert late.columns == ["other", "Email", "n", "phone", "_input"]
+    assert {r.Email for r in late.collect()} == {None, "a@x.io", "b@x.io"}
+    for frames in ([], [c]):
+        with pytest.raises(ValueError):
+            union_inputs(frames)
 
 
 def test_column_detection_on_names():
