@@ -16,8 +16,8 @@ from listwright.operators.common import write_out
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear, judged by the labelled ones."""
-    dictionaries = language.language_dictionaries(docs)
-    return language.identify_languages(docs, dictionaries, out="_language").where(
+    dictionaries, least = language.learn_languages(docs)
+    return language.identify_languages(docs, dictionaries, out="_language", least=least).where(
         "_language.accepted").drop("_language")
 
 

@@ -5,6 +5,10 @@ each of them and gets the language whose dictionary makes it smallest. Long text
 are measured in pieces, so that the dictionary decides and not the text's own
 repetitions, and every piece counts.
 
+A text in none of the languages fits all dictionaries about equally badly. So a document
+is turned down if its lead over the second language is far below the usual lead of its
+language, measured on labelled documents that are in no dictionary.
+
 A text that is null or holds no letter is `und` with score 0. On equal sizes the more
 frequent language wins. With no labelled text at all, every document is `und`.
 Repeated rows get the same answer; an empty table gives an empty result.
@@ -28,10 +32,12 @@ SAMPLE_DOCUMENTS = 400
 DICTIONARY_BYTES = 32 << 10
 PIECE_BYTES = 1000
 LEVEL = 7
-# Below this lead over the second language, a document of at least so many bytes
-# has no clear language. Shorter ones compress too coarsely to be turned down.
-MIN_MARGIN = 0.002
-MIN_BYTES = 500
+# Below this share of the usual lead over the second language, a document of at least so
+# many bytes has no clear language. Shorter ones compress too coarsely to be turned down.
+LEAST_SHARE = 0.15
+MIN_BYTES = 100
+# The least lead in languages whose labelled documents all went into the dictionary.
+MIN_MARGIN = 0.02
 
 # ASCII characters other than letters say nothing about the language.
 _SPACES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -41,9 +47,10 @@ def _letters(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().translate(_SPACES).split())
 
 
-def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
-                          ) -> dict[str, bytes]:
-    """Dictionary bytes per language, most frequent language first."""
+def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
+                    ) -> tuple[dict[str, bytes], dict[str, float]]:
+    """Dictionary bytes per language, most frequent language first, and the least margin
+    of a document in each language."""
     order = Window.partitionBy("lang").orderBy("drawn")
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
@@ -57,11 +64,26 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
         .select("lang", "place", "text").collect()
     )
-    parts: dict[str, list[bytes]] = {x: [] for x in sorted(share, key=lambda x: (-share[x], x))}
+    made = {x: b"" for x in sorted(share, key=lambda x: (-share[x], x))}
+    left_out: dict[str, list[bytes]] = {x: [] for x in made}
     for row in sorted(sample, key=lambda r: r["place"]):
-        parts[row["lang"]].append(_letters(row["text"])[:piece])
-    made = {lang: b" ".join(found)[:DICTIONARY_BYTES] for lang, found in parts.items()}
-    return {lang: found for lang, found in made.items() if len(found) >= 8}
+        lang, letters = row["lang"], _letters(row["text"])
+        if len(made[lang]) < DICTIONARY_BYTES:
+            made[lang] = (made[lang] + b" " * bool(made[lang]) + letters[:piece])[:DICTIONARY_BYTES]
+        elif len(letters) >= MIN_BYTES:
+            left_out[lang].append(letters)
+    dictionaries = {lang: found for lang, found in made.items() if len(found) >= 8}
+    return dictionaries, _least_margins(dictionaries, left_out)
+
+
+def _least_margins(dictionaries: dict[str, bytes], left_out: dict[str, list[bytes]]) -> dict[str, float]:
+    compressors, names = _compressors(dictionaries), [*dictionaries]
+    least = {}
+    for lang in names:
+        found = [_closest(letters, compressors) for letters in left_out[lang]]
+        margins = [margin for best, margin in found if names[best] == lang]
+        least[lang] = LEAST_SHARE * float(np.median(margins)) if margins else MIN_MARGIN
+    return least
 
 
 def _compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:
@@ -74,12 +96,24 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompresso
     return made
 
 
+def _closest(letters: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[int, float]:
+    """The dictionary that makes a text smallest, and its lead in size over the second."""
+    sizes = [0] * len(compressors)
+    for at in range(0, len(letters), PIECE_BYTES):
+        piece = letters[at:at + PIECE_BYTES]
+        for k, c in enumerate(compressors):
+            sizes[k] += len(c.compress(piece))
+    best, *others = np.argsort(sizes, kind="stable").tolist()
+    return best, 1 - sizes[best] / sizes[others[0]] if others else 1.0
+
+
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
-                       out: str = "language") -> DataFrame:
+                       out: str = "language", least: dict[str, float] | None = None) -> DataFrame:
     """Add the struct `out` (lang, score, margin, accepted) to every document.
 
     `margin` is the lead in size over the second language, and `accepted` is false
-    for documents without letters or with a long text and a narrow margin.
+    for documents without letters and for those with a margin below the `least` of their
+    language, unless they are very short.
     """
     columns = [c for c in docs.columns if c != out]
     found = T.StructType([
@@ -87,19 +121,14 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col
         T.StructField("margin", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
     schema = T.StructType([*[docs.schema[c] for c in columns], T.StructField(out, found)])
     names = [*dictionaries]
+    least = least or {}
 
     def judge(text: str | None, compressors: list) -> tuple[str, float, float, bool]:
         data = _letters(text)
         if not data or not names:
             return UNKNOWN, 0.0, 0.0, False
-        sizes = [0] * len(names)
-        for at in range(0, len(data), PIECE_BYTES):
-            piece = data[at:at + PIECE_BYTES]
-            for k, c in enumerate(compressors):
-                sizes[k] += len(c.compress(piece))
-        best, *others = np.argsort(sizes, kind="stable").tolist()
-        margin = 1 - sizes[best] / sizes[others[0]] if others else 1.0
-        accepted = margin >= MIN_MARGIN or len(data) < MIN_BYTES
+        best, margin = _closest(data, compressors)
+        accepted = margin >= least.get(names[best], MIN_MARGIN) or len(data) < MIN_BYTES
         return names[best], 1 - 0.5 * float(np.exp(-margin / 0.02)), margin, accepted
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +154,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of the documents."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
-    known = language_dictionaries(docs.where(~held_out()))
+    known, _ = learn_languages(docs.where(~held_out()))
     return identify_languages(docs.select("doc_id", "text"), known).select(
         "doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
         "language.score")

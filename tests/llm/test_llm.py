@@ -172,6 +172,19 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001, docs):
     assert toxicity.score_toxicity(docs, None).count() == docs.count()
 
 
+def test_texts_in_unlearned_languages_are_turned_down(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").where("length(text) > 120")
+    dictionaries, least = language.learn_languages(docs.where("lang <> 'fr'"))
+    rng = random.Random(8)
+    noise = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=900)), "noise") for _ in range(50)]
+    found = language.identify_languages(docs.union(spark.createDataFrame(noise, docs.schema)), dictionaries,
+                                        least=least)
+    kept = {r.lang: r.kept for r in found.groupBy("lang").agg(
+        F.avg(F.col("language.accepted").cast("int")).alias("kept")).collect()}
+    assert kept["fr"] < 0.15 and kept["noise"] < 0.15
+    assert min(kept[lang] for lang in dictionaries) > 0.98
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     state = str(tmp_path / "state")
     schema = "doc_id long, action string, seq int, source string, lang string, tokens long"
