@@ -30,8 +30,12 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 # What every match of a kind contains: texts without it aren't searched.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-# A label and what it labels.
-LABELLED = r"(?<!\p{L})\p{L}{2,20}\x20?[:=#]\x20{0,2}[^\s,;<>]{2,60}"
+# Groups of digits with single spaces, brackets, hyphens, slashes or dots between them. The
+# last group isn't the start of a word, a time or the like.
+GROUPED = (r"\+?\(?[0-9]{1,20}+(?:(?:\x20(?!\x20)|[()/-]|\.(?=[0-9])){1,4}+[0-9]{1,20}+){1,12}"
+           r"(?![\p{L}\p{N}@:=#_%]|[./-][\p{L}\p{N}])")
+# A label and what it labels: a number in groups, or all up to the next space.
+LABELLED = rf"(?<!\p{{L}})\p{{L}}{{2,20}}\x20?[:=#]\x20{{0,2}}(?:{GROUPED}|[^\s,;<>]{{2,60}})"
 
 ROUNDS = 3
 SURE = 0.9

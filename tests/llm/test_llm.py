@@ -144,6 +144,15 @@ def test_personal_data(spark, docs):
     rows = spark.createDataFrame([*known, (99, "tel: 555-0199")], "doc_id long, text string")
     found = personal.find_personal_data(rows).where("doc_id = 99").first()
     assert not found.base and len(found.spans) == 1
+    # Numbers written in groups are found whole, and nothing after them.
+    numbers = ["030 1234567", "03012 345678", "(030) 123-4567", "030 - 12 34 567", "030/123 45.67"]
+    ends = ["", ".", ", room 5", " 2nd floor", " at 12:30", "\n77 people", "  88", ")"]
+    cases = [(100 + k, number, end) for k, (number, end) in enumerate((n, e) for n in numbers for e in ends)]
+    rows = spark.createDataFrame([*known, *[(i, f"é Tel: {n}{e}") for i, n, e in cases]],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.s for r in personal.find_personal_data(rows).where("doc_id >= 100").select(
+        "doc_id", personal.span_list(F.col("spans")).alias("s")).collect()}
+    assert found == {i: f"phone:7:{7 + len(n)}" for i, n, _ in cases}
 
 
 def test_leaks_need_most_of_the_item(spark, none):
