@@ -181,6 +181,22 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001, docs):
     assert toxicity.score_toxicity(docs, None).count() == docs.count()
 
 
+def test_toxicity_models_in_parts_lose_no_evidence(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    odd = spark.createDataFrame([(None, "you"), (-1, None), (-1, None), (-2, "")], docs.schema)
+    rows = docs.limit(300).union(odd)
+    whole = toxicity.train_models(docs, labels)
+    monkeypatch.setattr(toxicity, "PART_ENTRIES", whole.ratios.count() // 3)
+    split = toxicity.train_models(docs, labels)
+    assert whole.parts == 1 and split.parts > 2 and split.ratios.count() == whole.ratios.count()
+    one, many = (sorted((r.doc_id or 0, r.score) for r in toxicity.score_toxicity(rows, m).collect())
+                 for m in (whole, split))
+    assert len(one) == 304 and len({score for _, score in one}) > 50
+    assert [i for i, _ in one] == [i for i, _ in many]
+    assert [score for _, score in many] == pytest.approx([score for _, score in one], abs=1e-6)
+
+
 def test_texts_in_unlearned_languages_are_turned_down(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").where("length(text) > 120")
     dictionaries, least = language.learn_languages(docs.where("lang <> 'fr'"))
