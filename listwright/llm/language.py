@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNKNOWN = "und"
-# A dictionary is built from at most so many documents of a language, drawn by
-# hash, and holds at most so many bytes.
+# So many different texts of a language are drawn by hash. They fill its dictionary of
+# so many bytes with a piece each; those left when it is full set the least margin.
 SAMPLE_DOCUMENTS = 400
 DICTIONARY_BYTES = 32 << 10
 PIECE_BYTES = 1000
@@ -55,14 +55,17 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
     share = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    # A sampled document gives its share of the dictionary, from its start.
+    # Copies of a text are drawn once. Each text gives a piece from a place set by its hash.
     piece = DICTIONARY_BYTES // SAMPLE_DOCUMENTS * 4
+    known = known.withColumn("drawn", F.xxhash64("text"))
+    drawn = known.select("lang", "drawn").distinct().withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= SAMPLE_DOCUMENTS)
+    places = F.greatest(F.length("text") - piece * 2 + 1, F.lit(1))
+    start = (F.pmod("drawn", places) + 1).cast("int")
     sample = (
-        known.select("lang", F.xxhash64("text").alias("drawn"),
-                     F.substring("text", 1, piece * 2).alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_DOCUMENTS)
-        .select("lang", "place", "text").collect()
+        known.join(F.broadcast(drawn), ["lang", "drawn"])
+        .select("lang", "place", F.substring("text", start, F.lit(piece * 2)).alias("text"))
+        .groupBy("lang", "place").agg(F.min("text").alias("text")).collect()
     )
     made = {x: b"" for x in sorted(share, key=lambda x: (-share[x], x))}
     left_out: dict[str, list[bytes]] = {x: [] for x in made}

@@ -197,6 +197,14 @@ def test_toxicity_models_in_parts_lose_no_evidence(spark, sf001, monkeypatch):
     assert [score for _, score in many] == pytest.approx([score for _, score in one], abs=1e-6)
 
 
+def test_copies_do_not_fill_a_language_dictionary(spark):
+    names = _words(random.Random(4), 30, "klmnpqrst")
+    rows = [("begin " + f"{name} " * 500, "xx") for name in names]
+    docs = spark.createDataFrame(rows + [row for row in rows[:4] for _ in range(150)], "text string, lang string")
+    made = language.learn_languages(docs)[0]["xx"].decode()
+    assert set(names) <= set(made.split()) and made.count("begin") < 10
+
+
 def test_texts_in_unlearned_languages_are_turned_down(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").where("length(text) > 120")
     dictionaries, least = language.learn_languages(docs.where("lang <> 'fr'"))
