@@ -8,7 +8,8 @@ batches, so no batch reads or rewrites the history of the totals.
 A batch is committed by a marker that is written last. Applying a committed batch again
 does nothing; one that failed before its marker is computed anew in a fresh folder.
 Deleting an unknown document changes nothing. Several changes to one document in a batch
-count in the order of `seq`: the last one holds. A null text has no tokens; a null source
+count in the order of `seq`: the last one holds. Rows without an id can't be told apart
+later: each one inserted counts as a document of its own, for good. A null text has no tokens; a null source
 or language is a group of its own.
 """
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listwright.operators.common import keep_first, write_out
 from listwright.session import new_run_dir
@@ -33,7 +35,12 @@ COMMITS = "batch long, attempt string"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, tokens) by the tokenizer in a file that every executor can read."""
+    """The documents with `tokens` in place of their text, and the id as doc_id, by the
+    tokenizer in a file that every executor can read."""
+    others = [c for c in docs.columns if c not in (id_col, "doc_id", "text", "tokens")]
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *others, "text")
+    schema = T.StructType([*rows.drop("text").schema, T.StructField("tokens", T.LongType())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -43,11 +50,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -
             for at in range(0, batch.num_rows, 64):
                 texts = [x or "" for x in batch.column("text").slice(at, 64).to_pylist()]
                 counts += [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())],
-                                             names=["doc_id", "tokens"])
+            kept = ["doc_id", *others]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(counts, pa.int64())],
+                                             names=[*kept, "tokens"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, tokens long")
+    return rows.mapInArrow(run, schema)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -73,7 +80,8 @@ def apply_batch(state_dir: str, batch: int, changes: DataFrame, tokenizer: str)
     spark = changes.sparkSession
     if not _read(spark, f"{state_dir}/commits", COMMITS).where(F.col("batch") == batch).isEmpty():
         return
-    last = keep_first(changes, ["doc_id"], [F.desc("seq"), "action", "tokens"])
+    last = keep_first(changes.where("doc_id is not null"), ["doc_id"], [F.desc("seq"), "action", "tokens"])
+    last = last.unionByName(changes.where("doc_id is null and action = 'upsert'"))
     new = write_out(last.withColumn("tokenizer", F.lit(tokenizer)), "token-changes")
     known = _committed(spark, state_dir, "ledger", LEDGER).where(F.col("tokenizer") == tokenizer)
     old = keep_first(known.join(new.select("doc_id"), "doc_id", "left_semi"), ["doc_id"],
@@ -105,9 +113,8 @@ def total_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of the documents table, loaded as one batch."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    counts = count_tokens(docs, path)
-    changes = docs.select("doc_id", "source", "lang").join(counts, "doc_id").withColumns(
-        {"action": F.lit("upsert"), "seq": F.lit(0)})
+    changes = write_out(count_tokens(docs.select("doc_id", "source", "lang", "text"), path).withColumns(
+        {"action": F.lit("upsert"), "seq": F.lit(0)}), "token-counts")
     state_dir = new_run_dir(spark, "token-totals")
     apply_batch(state_dir, 0, changes, TOKENIZER_FILE)
     return token_totals(spark, state_dir)

@@ -229,3 +229,16 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
         token_totals.apply_batch(state, batch, changes, "t1")
     got = [tuple(r) for r in token_totals.token_totals(spark, state).collect()]
     assert got == [("b", "en", "t1", 1, 3)]
+
+
+def test_documents_without_an_id_count_in_token_totals(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / token_totals.TOKENIZER_FILE))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(None, "one two", "en", "a"), (None, "one two", "en", "a"), (1, "one", "en", "a"), (2, None, "en", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = [tuple(r) for r in token_totals.total_tokens(spark, str(tmp_path)).collect()]
+    assert got == [("a", "en", token_totals.TOKENIZER_FILE, 4, 5)]
