@@ -20,7 +20,7 @@ from listwright.operators.common import write_out
 
 # Counters that tell how common shingles are. They only decide an order, so it does no harm
 # when shingles share one.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 
 
 def keys_of(sets: Words) -> np.ndarray:
@@ -101,9 +101,9 @@ def link_rest(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: in
         return labels
     items = write_out(sets.select("key", "items").join(left, "key").dropDuplicates(["key"]), "sets-items")
     held = (items.select(F.explode("items").alias("shingle"))
-            .groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("slot")).count().toPandas())
+            .groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("slot")).count().toArrow())
     counts = np.zeros(COUNTERS, np.int64)
-    counts[held["slot"]] = held["count"]
+    counts[held["slot"].to_numpy()] = held["count"].to_numpy()
 
     # How many may differ, less those that surely do; what remains must outweigh |x - y|.
     spare = F.expr(f"n * {100 - percent}D / {100 + percent} - place + 1e-6")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 # Multipliers of the rolling hash and of the word positions in a shingle: any
