@@ -47,6 +47,10 @@ ROLE_NAMES = (
     "webmaster",
 )
 
+# Values that stand for a missing address or phone number, not for a person.
+PLACEHOLDER_ADDRESSES = ("unknown@placeholder.example",)
+PLACEHOLDER_PHONES = ("0000000000",)
+
 # Lower-cased header labels that name the address column.
 EMAIL_ALIASES = ("email", "email address", "e-mail")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions import rules
-from listwright.functions.text import dns_name, strip_ws
+from listwright.functions.text import dns_name, normalize_address, strip_ws
 from listwright.operators.common import keep_first
 
 def status_of(score: Column) -> Column:
@@ -44,6 +44,22 @@ def verify_addresses(rows: DataFrame, results: DataFrame, email_col: str = "emai
     return joined.select("email", *result_fields(joined))
 
 
+def unscored_addresses(addresses: DataFrame, results: DataFrame) -> DataFrame:
+    """The addresses (email) that no result has scored yet, with their failed attempts.
+
+    Results count for the address that they spell in any case, with any space around it.
+    """
+    latest = F.max_by(F.struct("checked_at", "error"), F.struct("checked_at", "check_id"))
+    tried = results.groupBy(normalize_address("email").alias("_a")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count("overall_score").alias("scored"), latest.alias("last"))
+    return (
+        addresses.join(tried, F.col("email") == F.col("_a"), "left")
+        .where(F.coalesce("scored", F.lit(0)) == 0)
+        .select("email", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                F.col("last.checked_at").alias("last_checked_at"), F.col("last.error").alias("last_error"))
+    )
+
+
 def attach_status(rows: DataFrame, statuses: DataFrame, email_col: str = "email",
                   overwrite: bool = False) -> DataFrame:
     """Every row with the status of its exact address; null address, null status."""

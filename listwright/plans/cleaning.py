@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from listwright.functions.text import after_at, email_domain, normalize_address
 from listwright.operators import clean as C
 from listwright.operators.analyze import top_n
-from listwright.operators.common import broadcast_if_small
+from listwright.operators.common import broadcast_if_small, write_out
+from listwright.operators.typos import suggest_domains
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, MX_CTE, PATTERN, STAGED_CTE, contact_cols_with, norm,
 )
@@ -136,7 +137,29 @@ def filter_mx_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(mx, dom == F.col("mx_domain"), "left_semi").select(*CONTACT_COLUMNS)
 
 
+def correct_domain_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains that can't receive mail, each with the working one that was most likely meant.
+
+    The contact rows concerned are written to `corrected/`, with `corrected_email` beside the
+    address as it was given.
+    """
+    t = Tables(spark, tables_dir)
+    rows = t.contact_rows.withColumn("_a", normalize_address("email"))
+    rows = rows.withColumn("_domain", email_domain("_a"))
+    counts = write_out(rows.where("_domain <> ''").groupBy(F.col("_domain").alias("domain")).agg(
+        F.count(F.lit(1)).alias("contacts")), "typo-counts")
+    found = write_out(suggest_domains(counts, C.mx_domains(t.dns_records)), "typo-suggestions")
+    parts = F.split("_a", "@")
+    corrected = F.array_join(F.concat(F.array(parts[0], F.col("suggestion")),
+                                      F.slice(parts, F.lit(3), F.size(parts))), "@")
+    out = new_run_dir(spark, "correct_domain_typos")
+    rows.join(broadcast_if_small(found), F.col("_domain") == F.col("domain")).select(
+        *CONTACT_COLUMNS, corrected.alias("corrected_email")).write.parquet(f"{out}/corrected")
+    return found
+
+
 __all__ = [
+    "correct_domain_typos",
     "clean_list", "clean_list_with_mx", "cleaning_summary", "cleaning_outcomes",
     "cleaning_summary_by_file", "block_rule_hits", "quick_clean", "filter_mx_domains",
 ]

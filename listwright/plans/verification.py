@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from listwright.functions.text import after_at, email_domain, normalize_address
 from listwright.operators import clean as C
 from listwright.operators import verify as V
-from listwright.operators.common import broadcast_if_small
+from listwright.operators.common import broadcast_if_small, write_out
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, CONTACT_COLS, STAGED_CTE, WS, contact_cols_with, norm,
 )
@@ -23,6 +23,14 @@ def verify_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.verify_addresses(t.contact_rows, t.auth_results)
 
 
+def addresses_to_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The work list for the verifier: cleaned addresses that no result has scored; written."""
+    t = Tables(spark, tables_dir)
+    passing = C.passing_rows(t.contact_rows.select("email"), C.block_lists(spark, t.block_rules))
+    addresses = passing.select(F.col("a").alias("email")).distinct()
+    return write_out(V.unscored_addresses(addresses, t.auth_results), "addresses_to_verify")
+
+
 def verify_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verify the distinct addresses, write the per-address table, and give
     every contact row the status of its address."""
@@ -186,3 +194,12 @@ SELECT {", ".join("c." + x for x in CONTACT_COLS.split(", "))},
   CASE WHEN c.email IS NOT NULL THEN coalesce(s.dmarc_valid, false) END AS dmarc_valid
 FROM c LEFT JOIN scores s ON s.domain = c.d
 """
+
+ADDRESSES_TO_VERIFY_SQL = f"""
+WITH {_SURVIVORS},
+r AS (SELECT *, {norm('email')} AS k FROM auth_results)
+SELECT s.a AS email, count(r.check_id)::BIGINT AS attempts, max(r.checked_at) AS last_checked_at,
+  arg_max(CASE WHEN r.error IS NULL THEN [] ELSE [r.error] END, (r.checked_at, r.check_id))[1] AS last_error
+FROM survivors s LEFT JOIN r ON r.k = s.a
+GROUP BY s.a HAVING count(r.overall_score) = 0
+"""

@@ -8,9 +8,9 @@ logged is skipped and readers see only logged attempts, so nothing is lost,
 counted twice or deleted. The current table is the merge of all partials, a
 grouped aggregate.
 
-Deduplication against everything seen before uses the stream's own state
-(`dropDuplicates`) or a join against earlier batches' keys; no watermark is
-set, so late rows are processed, never dropped.
+Deduplication against everything seen before is a join against earlier
+batches' keys; list memberships are kept in the stream's own state store. No
+watermark is set, so late rows are processed, never dropped.
 """
 
 from __future__ import annotations
@@ -218,6 +218,28 @@ def _master_schema() -> T.StructType:
     ])
 
 
+def stream_list_memberships(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
+    """The target lists of every address, kept current as list members arrive.
+
+    The state store holds one row per address, so a batch reads and writes only the
+    addresses it brings. Each batch leaves their new rows; the newest row of an address counts.
+    """
+    _use_rocksdb(spark)
+    parts_path = f"{state_dir}/parts"
+    members = landing_stream(spark, landing, "list_members").withColumn("email", normalize_address("email"))
+    table = members.where("email <> ''").groupBy("email").agg(
+        F.array_sort(F.collect_set("list_name")).alias("lists"), F.count(F.lit(1)).alias("members"),
+        F.min("added_at").alias("first_added_at"), F.max("added_at").alias("last_added_at"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _commit_batch(spark, batch, parts_path, batch_id)
+
+    _run(table.writeStream.outputMode("update").foreachBatch(on_batch), f"{state_dir}/checkpoint")
+    parts = _read_parts(spark, parts_path, "email STRING, lists ARRAY<STRING>, members BIGINT, "
+                                           "first_added_at TIMESTAMP_NTZ, last_added_at TIMESTAMP_NTZ")
+    return keep_first(parts, ["email"], [F.desc("batch_id")]).drop("batch_id")
+
+
 def stream_verify_status(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Latest verification status per normalized address; an older result
     never replaces a newer one, whatever order the results arrive in."""
