@@ -44,7 +44,9 @@ _SPACES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def _letters(text: str | None) -> bytes:
-    return b" ".join((text or "").lower().encode().translate(_SPACES).split())
+    if not text or not any(map(str.isalpha, text)):
+        return b""
+    return b" ".join(text.lower().encode().translate(_SPACES).split())
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"

@@ -6,7 +6,8 @@ and tokenizer version are stored under the batch's name. Totals are the sum over
 batches, so no batch reads or rewrites the history of the totals.
 
 A batch is committed by a marker that is written last. Applying a committed batch again
-does nothing; one that failed before its marker is computed anew in a fresh folder.
+does nothing; one that failed before its marker is computed anew in a fresh folder. Batches may
+come in any order of their numbers, one at a time: what was applied last holds.
 Deleting an unknown document changes nothing. Several changes to one document in a batch
 count in the order of `seq`: the last one holds. Rows without an id can't be told apart
 later: each one inserted counts as a document of its own, for good. A null text has no tokens; a null source
@@ -30,8 +31,8 @@ from listwright.session import new_run_dir
 
 GROUP = ["source", "lang", "tokenizer"]
 TOKENIZER_FILE = "byte_bpe_50k.json"
-LEDGER = "doc_id long, source string, lang string, tokenizer string, tokens long, batch long"
-COMMITS = "batch long, attempt string"
+LEDGER = "doc_id long, source string, lang string, tokenizer string, tokens long, place long"
+COMMITS = "batch long, attempt string, place long"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
@@ -78,14 +79,16 @@ def apply_batch(state_dir: str, batch: int, changes: DataFrame, tokenizer: str)
     """Add a batch: changes (doc_id, action, seq, source, lang, tokens), where the
     action is "upsert" or "delete"."""
     spark = changes.sparkSession
-    if not _read(spark, f"{state_dir}/commits", COMMITS).where(F.col("batch") == batch).isEmpty():
+    commits = _read(spark, f"{state_dir}/commits", COMMITS)
+    if not commits.where(F.col("batch") == batch).isEmpty():
         return
+    place = commits.agg(F.coalesce(F.max("place"), F.lit(0))).first()[0] + 1
     last = keep_first(changes.where("doc_id is not null"), ["doc_id"], [F.desc("seq"), "action", "tokens"])
     last = last.unionByName(changes.where("doc_id is null and action = 'upsert'"))
     new = write_out(last.withColumn("tokenizer", F.lit(tokenizer)), "token-changes")
     known = _committed(spark, state_dir, "ledger", LEDGER).where(F.col("tokenizer") == tokenizer)
     old = keep_first(known.join(new.select("doc_id"), "doc_id", "left_semi"), ["doc_id"],
-                     [F.desc("batch")]).where("tokens is not null")
+                     [F.desc("place")]).where("tokens is not null")
     added = new.where("action = 'upsert'").select(*GROUP, F.coalesce("tokens", F.lit(0)).alias("tokens"),
                                                   F.lit(1).alias("sign"))
     removed = old.select(*GROUP, "tokens", F.lit(-1).alias("sign"))
@@ -97,8 +100,8 @@ def apply_batch(state_dir: str, batch: int, changes: DataFrame, tokenizer: str)
     # A deleted document stays in the ledger without a count.
     tokens = F.when(F.col("action") == "upsert", F.coalesce("tokens", F.lit(0)))
     new.select("doc_id", *GROUP, tokens.cast("long").alias("tokens"),
-               F.lit(batch).cast("long").alias("batch")).write.parquet(f"{state_dir}/ledger/{attempt}")
-    spark.createDataFrame([(batch, attempt)], COMMITS).write.mode("append").parquet(
+               F.lit(place).cast("long").alias("place")).write.parquet(f"{state_dir}/ledger/{attempt}")
+    spark.createDataFrame([(batch, attempt, place)], COMMITS).write.mode("append").parquet(
         f"{state_dir}/commits")
 
 

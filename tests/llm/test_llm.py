@@ -231,6 +231,23 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert got == [("b", "en", "t1", 1, 3)]
 
 
+def test_token_totals_follow_batches_in_the_order_they_are_applied(spark, tmp_path):
+    schema = "doc_id long, action string, seq int, source string, lang string, tokens long"
+    state = str(tmp_path / "state")
+    for batch, tokens in ((5, 10), (3, 7), (6, 1), (3, 7)):
+        changes = spark.createDataFrame([(1, "upsert", 0, "a", "en", tokens)], schema)
+        token_totals.apply_batch(state, batch, changes, "t1")
+        token_totals.apply_batch(state, batch + 10, changes.limit(0), "t1")
+    assert [tuple(r) for r in token_totals.token_totals(spark, state).collect()] == [("a", "en", "t1", 1, 1)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["— 123", "😀 42", "²³ ½", "_ - _", "١٢٣", "é", "x", "日本"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = language.identify_languages(docs, {"en": b"some words in a row"}).collect()
+    assert [r.text for r in found if r.language.lang == "und"] == texts[:5]
+
+
 def test_documents_without_an_id_count_in_token_totals(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer, models, pre_tokenizers
     tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
