@@ -6,6 +6,7 @@ import math
 import os
 import re
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +175,14 @@ def test_sample_sizes(spark, sf001):
     assert sorted(r.row_id for r in s1.collect()) == sorted(r.row_id for r in s2.collect())
 
 
+def test_sample_draws_each_copy_for_itself(spark):
+    from listwright.operators.split import sample_per_category
+
+    rows = spark.createDataFrame([(i, "a") for i in range(100) for _ in range(2)], "id int, kind string")
+    drawn = Counter(r.id for r in sample_per_category(rows, "kind", 100, id_cols=["id"]).collect())
+    assert sum(drawn.values()) == 100 and len(drawn) > 60
+
+
 def _handmade_xlsx() -> bytes:
     # A workbook written by hand: shared strings, a sparse row, a boolean.
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
