@@ -16,9 +16,10 @@ or language is a group of its own.
 
 from __future__ import annotations
 
+import base64
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -30,11 +31,28 @@ from listwright.operators.common import keep_first, write_out
 from listwright.session import new_run_dir
 
 GROUP = ["source", "lang", "tokenizer"]
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# How texts are split before ranks apply: contractions, then letters, digits and other signs
+# with the space before them, then white space.
+SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 LEDGER = "doc_id long, source string, lang string, tokenizer string, tokens long, place long"
 COMMITS = "batch long, attempt string, place long"
 
 
+def _counter(path: str) -> Callable[[list[str]], list[int]]:
+    """Counts the tokens of texts by a rank file (.tiktoken) or a whole tokenizer (JSON)."""
+    if path.endswith(".tiktoken"):
+        from tiktoken import Encoding
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        encoding = Encoding(os.path.basename(path), pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
     """The documents with `tokens` in place of their text, and the id as doc_id, by the
     tokenizer in a file that every executor can read."""
@@ -43,14 +61,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -
     schema = T.StructType([*rows.drop("text").schema, T.StructField("tokens", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
+        count = _counter(tokenizer_path)
         for batch in batches:
             counts = []
             for at in range(0, batch.num_rows, 64):
                 texts = [x or "" for x in batch.column("text").slice(at, 64).to_pylist()]
-                counts += [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                counts += count(texts)
             kept = ["doc_id", *others]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(counts, pa.int64())],
                                              names=[*kept, "tokens"])

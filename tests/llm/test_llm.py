@@ -5,6 +5,7 @@ short, long or without letters; `size`, `text_sha256` and `score` clash with res
 """
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -241,6 +242,16 @@ def test_token_totals_follow_batches_in_the_order_they_are_applied(spark, tmp_pa
     assert [tuple(r) for r in token_totals.token_totals(spark, state).collect()] == [("a", "en", "t1", 1, 1)]
 
 
+def test_rank_files_count_as_whole_tokenizers_do():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("no tokenizer files")
+    whole, ranks = (token_totals._counter(f"{folder}/byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
+    texts = ["", "  two  spaces\n\n end ", "It's 1234 o'clock, we'll go!", "Größe 日本 😀²", "x" * 3000, " " * 3000,
+             "<|endoftext|>", "\t\r\n a"]
+    assert whole(texts) == ranks(texts)
+
+
 def test_texts_without_letters_have_no_language(spark):
     texts = ["— 123", "😀 42", "²³ ½", "_ - _", "١٢٣", "é", "x", "日本"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -250,6 +261,7 @@ def test_texts_without_letters_have_no_language(spark):
 
 def test_documents_without_an_id_count_in_token_totals(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer, models, pre_tokenizers
+    monkeypatch.setattr(token_totals, "TOKENIZER_FILE", "words.json")
     tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / token_totals.TOKENIZER_FILE))
