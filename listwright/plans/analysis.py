@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions.headers import resolve_column
+from listwright.functions.text import is_empty_address, matches_email_format, normalize_address
 from listwright.operators import analyze as A
 from listwright.operators import approx as X
-from listwright.plans.sql_common import norm
+from listwright.operators.common import broadcast_if_small
+from listwright.plans.sql_common import PATTERN, norm
 from listwright.sources.tables import Tables
 
 # Relabelling applied to the opened flag in reports.
@@ -258,3 +260,64 @@ UNION ALL SELECT 'domains', domain, count, NULL, NULL, NULL FROM dom
 UNION ALL SELECT 'opened', value, count, pct, NULL, NULL FROM op
 UNION ALL SELECT 'amount', CAST(bin AS VARCHAR), count, NULL, lo, hi FROM am
 """
+
+
+def upload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad addresses per uploader and upload month, with subtotals and the total.
+
+    Rows are first counted per group and address, so an address that fills much of the list
+    is one row per group from then on, and a subtotal counts each address once.
+    """
+    t = Tables(spark, tables_dir)
+    sheets = t.sheets.select("sheet_id", "uploader", F.trunc("uploaded_at", "month").alias("month"))
+    rows = t.contact_rows.select("sheet_id", normalize_address("email").alias("a")).join(
+        broadcast_if_small(sheets), "sheet_id")
+    kind = F.when(is_empty_address("a"), "missing").when(~matches_email_format("a"), "malformed").otherwise("address")
+    counted = rows.select("uploader", "month", kind.alias("kind"), "a").select(
+        "uploader", "month", "kind", F.when(F.col("kind") == "address", F.col("a")).alias("a")).groupBy(
+        "uploader", "month", "kind", "a").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.expr("""inline(array(
+        named_struct('level', 'uploader_month', 'by_uploader', uploader, 'by_month', month),
+        named_struct('level', 'uploader', 'by_uploader', uploader, 'by_month', CAST(NULL AS DATE)),
+        named_struct('level', 'month', 'by_uploader', CAST(NULL AS STRING), 'by_month', month),
+        named_struct('level', 'total', 'by_uploader', CAST(NULL AS STRING), 'by_month', CAST(NULL AS DATE))))""")
+    group = ["level", "by_uploader", "by_month"]
+    found = counted.select(levels, "kind", "a", "n").groupBy(*group, "kind", "a").agg(F.sum("n").alias("n"))
+
+    reasons = ["bounced", "unsubscribed", "complained"]
+    reported = t.suppressions.select(F.explode(F.array(*[
+        F.struct(normalize_address(c).alias("a"), F.lit(c).alias("reason")) for c in reasons])).alias("r")).where(
+        "r.a IS NOT NULL").groupBy(F.col("r.a").alias("a")).agg(
+        *[F.bool_or(F.col("r.reason") == c).alias(c) for c in reasons])
+    addresses = F.count("a")
+    return found.join(reported, "a", "left").groupBy(*group).agg(
+        F.sum("n").alias("rows"),
+        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k)
+          for k in ("missing", "malformed")],
+        addresses.alias("addresses"),
+        (F.coalesce(F.sum(F.when(F.col("kind") == "address", F.col("n"))), F.lit(0)) - addresses).alias("repeats"),
+        *[F.count_if(c).alias(c) for c in reasons],
+    ).withColumnsRenamed({"by_uploader": "uploader", "by_month": "month"})
+
+
+UPLOAD_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT uploader, date_trunc('month', uploaded_at)::DATE AS month, {norm('email')} AS a
+  FROM contact_rows JOIN sheets USING (sheet_id)
+),
+k AS (
+  SELECT uploader, month, a IS NULL OR a IN ('', 'nan') AS missing,
+         NOT missing AND NOT regexp_full_match(a, {PATTERN}) AS malformed,
+         CASE WHEN NOT missing AND NOT malformed THEN a END AS a
+  FROM r
+)
+SELECT CASE grouping(uploader, month) WHEN 0 THEN 'uploader_month' WHEN 1 THEN 'uploader'
+            WHEN 2 THEN 'month' ELSE 'total' END AS level,
+  uploader, month, count(*)::BIGINT AS rows, count_if(missing)::BIGINT AS missing,
+  count_if(malformed)::BIGINT AS malformed, count(DISTINCT a)::BIGINT AS addresses,
+  (count(a) - count(DISTINCT a))::BIGINT AS repeats,
+  count(DISTINCT a) FILTER (a IN (SELECT {norm('bounced')} FROM suppressions))::BIGINT AS bounced,
+  count(DISTINCT a) FILTER (a IN (SELECT {norm('unsubscribed')} FROM suppressions))::BIGINT AS unsubscribed,
+  count(DISTINCT a) FILTER (a IN (SELECT {norm('complained')} FROM suppressions))::BIGINT AS complained
+FROM k GROUP BY CUBE (uploader, month) HAVING count(*) > 0
+"""
