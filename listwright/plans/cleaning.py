@@ -16,6 +16,8 @@ from listwright.plans.sql_common import (
 from listwright.session import new_run_dir
 from listwright.sources.files import read_csv_lists, write_csv
 from listwright.sources.tables import CONTACT_COLUMNS, SCHEMAS, Tables
+from listwright.functions import rules
+from listwright.operators.common import keep_first
 
 SUMMARY_COLUMNS = [
     "original_count", "empty_removed", "duplicates_removed", "invalid_format",
@@ -279,3 +281,60 @@ SELECT k.row_id, k.a AS email,
        k.copies
 FROM k LEFT JOIN staged s ON s.k = k.k AND s.row_id = k.row_id
 """
+
+
+def recover_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An address for each contact row whose own can't be used: its second address, or the
+    one in the latest row of the same person (names and phone digits agree).
+
+    Writes the whole list, exact copies once, with the recovered addresses filled in.
+    """
+    t = Tables(spark, tables_dir)
+    lists = C.block_lists(spark, t.block_rules)
+    rows = t.contact_rows.dropDuplicates(["row_id"])
+    for column, out in (("email", "_email"), ("alt_email", "_alt")):
+        usable = F.col("check").isNull() & ~F.col("a").isin(*rules.PLACEHOLDER_ADDRESSES)
+        rows = C.row_checks(rows, lists, column).withColumn(out, F.when(usable, F.col("a"))).drop("a", "check")
+    first, last = normalize_address("first_name"), normalize_address("last_name")
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    known = (first != "") & (last != "") & (F.length(digits) >= 7) & digits.rlike("[1-9]")
+    rows = write_out(rows.withColumn("_person", F.when(known, F.struct(
+        first.alias("first"), last.alias("last"), digits.alias("phone")))), "recover_addresses")
+    latest = write_out(keep_first(rows.where("_person IS NOT NULL AND _email IS NOT NULL"), ["_person"],
+                                  [F.desc("row_id")]).select("_person", F.col("_email").alias("_other"),
+                                                             F.col("row_id").alias("_from")), "recover_addresses")
+    found = write_out(rows.join(latest, "_person", "left"), "recover_addresses")
+    recovered = F.coalesce("_alt", "_other")
+    found.select(*[F.when(F.col("_email").isNull(), F.coalesce(recovered, "email")).otherwise(F.col("email"))
+                   .alias(c) if c == "email" else F.col(c) for c in t.contact_rows.columns]).write.parquet(
+        new_run_dir(spark, "recovered_list"))
+    return found.where("_email IS NULL").select(
+        "row_id", "email", recovered.alias("recovered"),
+        F.when(F.col("_alt").isNotNull(), "alt_email").when(F.col("_other").isNotNull(), "person").alias("source"),
+        F.when(F.col("_alt").isNull(), F.col("_from")).alias("source_row_id"))
+
+
+def _usable_sql(x: str) -> str:
+    a = norm(x)
+    return f"""CASE WHEN regexp_full_match({a}, {PATTERN}) AND {a} <> 'unknown@placeholder.example'
+      AND split_part({a}, '@', 2) NOT IN (SELECT value FROM lists WHERE kind = 'disposable')
+      AND split_part({a}, '@', 1) NOT IN (SELECT value FROM lists WHERE kind = 'role') THEN {a} END"""
+
+
+RECOVER_ADDRESSES_SQL = f"""
+WITH {BLOCK_LISTS_CTE},
+r AS (
+  SELECT DISTINCT row_id, email, {_usable_sql('email')} AS own, {_usable_sql('alt_email')} AS alt,
+    {norm('first_name')} AS f, {norm('last_name')} AS l, regexp_replace(phone, '[^0-9]', '', 'g') AS p
+  FROM contact_rows
+),
+latest AS (
+  SELECT f, l, p, arg_max(own, row_id) AS other, max(row_id) AS from_row FROM r
+  WHERE own IS NOT NULL AND f <> '' AND l <> '' AND length(p) >= 7 AND regexp_matches(p, '[1-9]') GROUP BY ALL
+)
+SELECT row_id, email, coalesce(alt, other) AS recovered,
+  CASE WHEN alt IS NOT NULL THEN 'alt_email' WHEN other IS NOT NULL THEN 'person' END AS source,
+  CASE WHEN alt IS NULL THEN from_row END AS source_row_id
+FROM r LEFT JOIN latest USING (f, l, p) WHERE own IS NULL
+"""
+
