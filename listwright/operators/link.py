@@ -1,11 +1,10 @@
 """Grouping contact rows into people by shared addresses or phone numbers.
 
-Rows are nodes; two rows are linked when they share a key of the same kind.
-Each key's rows are first tied to the key's smallest row (a star, not all
-pairs), then connected components are found by iterated minimum-label
-propagation with pointer jumping. Each round is a join and a grouped
-minimum. Every table that a round joins is written out first, so that a hot
-address or a large component can be split over several tasks.
+Rows that share a key belong together. The smallest row of each key stands for it, so
+only the keys that meet in a row have to be linked, by their smallest rows. Connected components
+are then found by contraction: each round replaces every node by a neighbour, and the links that
+remain are all that the next round reads. Tables that are joined are written out first, so
+that a hot address or a large component can be split over several tasks.
 """
 
 from __future__ import annotations
@@ -32,49 +31,67 @@ def contact_keys(rows: DataFrame, id_col: str = "row_id", min_phone_digits: int
     ).where(F.col("key").isNotNull())
 
 
-def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) tying every row of a key to the key's
-    smallest row; the minimum is a partial aggregate, so hot keys are cheap.
-    Repeated edges are kept: they cannot change a minimum."""
-    centers = write_out(keys.groupBy("key").agg(F.min("id").alias("center")), "link-centers")
-    e = keys.join(centers, "key").where(F.col("id") != F.col("center"))
-    both = F.array(
-        F.struct(F.col("id").alias("src"), F.col("center").alias("dst")),
-        F.struct(F.col("center").alias("src"), F.col("id").alias("dst")),
-    )
-    return e.select(F.explode(both).alias("e")).select("e.src", "e.dst")
+def key_centers(keys: DataFrame) -> DataFrame:
+    """(key, center): the smallest row of each key. A partial aggregate, so hot keys are cheap."""
+    return write_out(keys.groupBy("key").agg(F.min("id").alias("center")), "link-centers")
+
+
+def group_by_keys(nodes: DataFrame, keys: DataFrame, centers: DataFrame) -> DataFrame:
+    """(id, component) of every node (id): the smallest node that shared keys lead to.
+
+    A component's smallest node is the center of its own keys, so that the components
+    of the centers are those of all nodes. Nodes without keys are alone.
+    """
+    held = write_out(keys.join(centers, "key").groupBy("id").agg(
+        F.array_sort(F.collect_set("center")).alias("centers")), "link-held")
+    first = F.get("centers", F.lit(0))
+    pairs = held.where(F.size("centers") > 1).select(
+        first.alias("a"), F.explode(F.slice("centers", 2, F.size("centers"))).alias("b")).distinct()
+    both = F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                             F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    edges = write_out(pairs.select(both.alias("e")).select("e.src", "e.dst"), "link-edges")
+    linked = connected_components(edges.select(F.col("src").alias("id")).distinct(), edges).toDF("_center", "_linked")
+    placed = held.select("id", first.alias("_center")).join(linked, "_center", "left").select(
+        "id", F.coalesce("_linked", "_center").alias("component"))
+    return nodes.join(placed, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component): the smallest node id of each node's component.
 
-    Labels only ever decrease, so a round changed nothing exactly when the
-    sum of labels did not move; that check is one aggregate, not a join.
+    `edges` (src, dst) hold both directions. In each round every node gives way to the first
+    of itself and its neighbours: by id at first, which settles stars around a small id, then in an
+    order that is drawn anew each round. That leaves a share of the nodes on
+    average, whatever the graph looks like, so that all rounds together cost little more than the first.
     """
-    labels = write_out(nodes.select(F.col("id"), F.col("id").alias("label")), "component-labels")
-    edges = write_out(edges.select("src", "dst"), "component-edges")
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        via = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label"
-        )
-        hop = write_out(labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label")),
-                        "component-hops")
-        parent = hop.select(F.col("id").alias("label"), F.col("label").alias("_up"))
-        jumped = hop.join(parent, "label").select("id", F.col("_up").alias("label"))
-        labels = write_out(jumped, "component-labels")
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+    links, steps = write_out(edges.select("src", "dst").where("src <> dst"), "component-edges"), []
+    while not links.isEmpty():
+        if len(steps) == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        drawn = F.lit(0) if not steps else F.xxhash64(F.lit(len(steps)), "id")
+        ends = links.select(F.col("src").alias("node"), F.col("dst").alias("id"))
+        first = ends.withColumn("order", F.struct(drawn.alias("drawn"), "id")).groupBy("node").agg(
+            F.min("order").alias("order")).withColumn("id", F.col("node"))
+        heads = write_out(first.select("node", F.least("order", F.struct(drawn.alias("drawn"), "id"))["id"]
+                                       .alias("head")), "component-heads")
+        steps.append(heads)
+        links = write_out(
+            links.join(heads.toDF("src", "a"), "src").join(heads.toDF("dst", "b"), "dst").where("a <> b")
+            .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "component-edges")
+    if not steps:
+        return nodes.select("id", F.col("id").alias("component"))
+    root = steps.pop()
+    while steps:
+        later = root.toDF("head", "_root")
+        root = write_out(steps.pop().join(later, "head", "left").select(
+            "node", F.coalesce("_root", "head").alias("head")), "component-roots")
+    smallest = write_out(root.groupBy("head").agg(F.min("node").alias("component")), "component-smallest")
+    found = root.join(smallest, "head").select(F.col("node").alias("id"), "component")
+    return nodes.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def link_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
     """(row_id, component) for every distinct row id."""
     nodes = rows.select(F.col(id_col).alias("id")).distinct()
-    edges = star_edges(contact_keys(rows, id_col))
-    comp = connected_components(nodes, edges)
-    return comp.select(F.col("id").alias(id_col), "component")
+    keys = contact_keys(rows, id_col)
+    return group_by_keys(nodes, keys, key_centers(keys)).withColumnRenamed("id", id_col)

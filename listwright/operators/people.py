@@ -9,7 +9,7 @@ from listwright.functions import rules
 from listwright.functions.text import local_part, strip_ws
 from listwright.operators.clean import split_lists
 from listwright.operators.common import write_out
-from listwright.operators.link import connected_components, contact_keys, star_edges
+from listwright.operators.link import contact_keys, group_by_keys, key_centers
 
 LATEST = ["first_name", "last_name", "company", "industry"]
 
@@ -27,19 +27,20 @@ def personal_keys(rows: DataFrame, lists: DataFrame) -> DataFrame:
 def merge_people(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per person: the smallest row id, how many rows, all addresses and phones, and
     each of the latest known names, company and industry. Copies of a row count once."""
-    rows = write_out(rows.select("row_id", "email", "alt_email", "phone", *LATEST).dropDuplicates(["row_id"]),
-                     "people-rows")
-    keys = write_out(personal_keys(rows, lists).distinct(), "people-keys")
-    people = write_out(connected_components(rows.select(F.col("row_id").alias("id")), star_edges(keys))
+    keys = personal_keys(rows, lists)
+    centers = key_centers(keys)
+    people = write_out(group_by_keys(rows.select(F.col("row_id").alias("id")).distinct(), keys, centers)
                        .withColumnRenamed("component", "person"), "people")
 
     def latest(name: str) -> Column:
         known = F.when(strip_ws(name) != "", F.col("row_id"))
         return F.max_by(name, known).alias(name)
 
-    facts = rows.join(people, F.col("row_id") == F.col("id")).groupBy("person").agg(
-        F.count(F.lit(1)).alias("rows"), *map(latest, LATEST))
-    found = keys.join(people, "id").select("person", "key").distinct().groupBy("person").agg(
+    # Copies of a row agree in these details, so they need not be dropped first.
+    details = rows.select("row_id", *LATEST).join(people, F.col("row_id") == F.col("id")).groupBy("person").agg(
+        *map(latest, LATEST))
+    facts = people.groupBy("person").agg(F.count(F.lit(1)).alias("rows")).join(details, "person", "left")
+    found = centers.join(people, F.col("center") == F.col("id")).groupBy("person").agg(
         F.array_sort(F.collect_list("key")).alias("keys"))
 
     def of_kind(kind: str) -> Column:
