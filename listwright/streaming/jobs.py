@@ -32,12 +32,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str = "contact_rows",
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   files_per_batch: int = 1) -> DataFrame:
     """A stream of the Parquet files that land in `folder` (subfolders
-    included, e.g. one per upload), read with `table`'s schema."""
+    included, e.g. one per upload), read with `table`'s schema. A batch takes
+    `files_per_batch` files, each in a task of its own."""
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -92,7 +93,7 @@ def _committed_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def stream_clean_list(spark: SparkSession, landing: str, state_dir: str,
-                      block_rules: DataFrame | None = None) -> DataFrame:
+                      block_rules: DataFrame | None = None, files_per_batch: int = 1) -> DataFrame:
     """Append each surviving address once, from its first-arriving row.
 
     Within a batch the row that was received first is kept, and only if no earlier
@@ -111,7 +112,7 @@ def stream_clean_list(spark: SparkSession, landing: str, state_dir: str,
             *[F.col("a").alias(c) if c == "email" else F.col(c) for c in CONTACT_COLUMNS]
         ), out, batch_id)
 
-    _run(landing_stream(spark, landing).writeStream.foreachBatch(on_batch),
+    _run(landing_stream(spark, landing, files_per_batch=files_per_batch).writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
     found = _committed_or_none(spark, out)
     if found is None:
@@ -124,7 +125,7 @@ _SUMMARY = ["original_count", "empty_removed", "duplicates_removed", "invalid_fo
 
 
 def stream_cleaning_summary(spark: SparkSession, landing: str, state_dir: str,
-                            block_rules: DataFrame | None = None) -> DataFrame:
+                            block_rules: DataFrame | None = None, files_per_batch: int = 1) -> DataFrame:
     """Keep the cleaning counters current: each batch adds its delta, and an
     address counts as a duplicate when an earlier batch or row had it."""
     lists = C.block_lists(spark, block_rules)
@@ -156,13 +157,14 @@ def stream_cleaning_summary(spark: SparkSession, landing: str, state_dir: str,
         _commit_batch(spark, delta.select(*[F.col(c).cast("long") for c in _SUMMARY]),
                       delta_path, batch_id)
 
-    _run(landing_stream(spark, landing).select("email").writeStream.foreachBatch(on_batch),
+    _run(landing_stream(spark, landing, files_per_batch=files_per_batch).select("email").writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
     deltas = _read_parts(spark, delta_path, ", ".join(f"{c} BIGINT" for c in _SUMMARY))
     return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _SUMMARY])
 
 
-def stream_domain_counts(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
+def stream_domain_counts(spark: SparkSession, landing: str, state_dir: str,
+                         files_per_batch: int = 1) -> DataFrame:
     """Daily rows per normalized domain, kept current batch by batch; late
     rows update the day they belong to."""
     parts_path = f"{state_dir}/parts"
@@ -174,7 +176,7 @@ def stream_domain_counts(spark: SparkSession, landing: str, state_dir: str) -> D
         ).groupBy("day", "domain").agg(F.count(F.lit(1)).alias("rows"))
         _commit_batch(spark, counts, parts_path, batch_id)
 
-    _run(landing_stream(spark, landing).select("email", "received_at").writeStream
+    _run(landing_stream(spark, landing, files_per_batch=files_per_batch).select("email", "received_at").writeStream
          .foreachBatch(on_batch), f"{state_dir}/checkpoint")
     parts = _read_parts(spark, parts_path, "day DATE, domain STRING, rows BIGINT")
     return parts.groupBy("day", "domain").agg(F.sum("rows").cast("long").alias("rows"))
@@ -185,7 +187,7 @@ _MASTER_COLS = ["email", "row_id", "first_name", "last_name", "phone", "company"
 
 
 def stream_contact_master(spark: SparkSession, landing: str, state_dir: str,
-                          block_rules: DataFrame | None = None) -> DataFrame:
+                          block_rules: DataFrame | None = None, files_per_batch: int = 1) -> DataFrame:
     """Master table per normalized address where the most recently received
     row wins; each batch adds per-address partials that merge associatively."""
     lists = C.block_lists(spark, block_rules)
@@ -196,7 +198,7 @@ def stream_contact_master(spark: SparkSession, landing: str, state_dir: str,
         _commit_batch(spark, MS.partials(passing, ["received_at", "row_id"]), parts_path,
                       batch_id)
 
-    _run(landing_stream(spark, landing).writeStream.foreachBatch(on_batch),
+    _run(landing_stream(spark, landing, files_per_batch=files_per_batch).writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
     parts = _committed_or_none(spark, parts_path)
     if parts is None:
@@ -218,7 +220,8 @@ def _master_schema() -> T.StructType:
     ])
 
 
-def stream_list_memberships(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
+def stream_list_memberships(spark: SparkSession, landing: str, state_dir: str,
+                            files_per_batch: int = 1) -> DataFrame:
     """The target lists of every address, kept current as list members arrive.
 
     The state store holds one row per address, so a batch reads and writes only the
@@ -226,7 +229,7 @@ def stream_list_memberships(spark: SparkSession, landing: str, state_dir: str) -
     """
     _use_rocksdb(spark)
     parts_path = f"{state_dir}/parts"
-    members = landing_stream(spark, landing, "list_members").withColumn("email", normalize_address("email"))
+    members = landing_stream(spark, landing, "list_members", files_per_batch).withColumn("email", normalize_address("email"))
     table = members.where("email <> ''").groupBy("email").agg(
         F.array_sort(F.collect_set("list_name")).alias("lists"), F.count(F.lit(1)).alias("members"),
         F.min("added_at").alias("first_added_at"), F.max("added_at").alias("last_added_at"))
@@ -240,7 +243,8 @@ def stream_list_memberships(spark: SparkSession, landing: str, state_dir: str) -
     return keep_first(parts, ["email"], [F.desc("batch_id")]).drop("batch_id")
 
 
-def stream_verify_status(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
+def stream_verify_status(spark: SparkSession, landing: str, state_dir: str,
+                         files_per_batch: int = 1) -> DataFrame:
     """Latest verification status per normalized address; an older result
     never replaces a newer one, whatever order the results arrive in."""
     parts_path = f"{state_dir}/parts"
@@ -250,7 +254,7 @@ def stream_verify_status(spark: SparkSession, landing: str, state_dir: str) -> D
         latest = V.latest_results(batch, F.when(key != "", key))
         _commit_batch(spark, latest, parts_path, batch_id)
 
-    _run(landing_stream(spark, landing, "auth_results").writeStream.foreachBatch(on_batch),
+    _run(landing_stream(spark, landing, "auth_results", files_per_batch).writeStream.foreachBatch(on_batch),
          f"{state_dir}/checkpoint")
     parts = _committed_or_none(spark, parts_path)
     if parts is None:
