@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.text import normalize_address, yes_no
-from listwright.operators.common import keep_first, write_out
+from listwright.operators.common import keep_first, look_up, write_out
 
 
 def merge_key(email_col: str = "email"):
@@ -81,10 +81,10 @@ def flag_memberships(rows: DataFrame, pairs: DataFrame, list_names: list[str],
             F.col("email").alias("_addr"), F.col("list")
         ), "_addr", "list",
     ), "match-sets")
-    joined = rows.join(sets, rows[email_col] == sets["_addr"], "left")
+    joined = look_up(rows, email_col, sets, "_addr")
     kept = [c for c in rows.columns if c not in list_names]
     flags = [yes_no(F.array_contains(F.col("_lists"), F.lit(n))).alias(n) for n in list_names]
-    return joined.select(*[rows[c] for c in kept], *flags)
+    return joined.select(*kept, *flags)
 
 
 def unpivot_lists(wide: DataFrame, columns: list[str]) -> DataFrame:
@@ -107,9 +107,7 @@ def tag_suppressed(rows: DataFrame, suppressed: DataFrame, email_col: str = "ema
     """Rows with `lists`: the suppression lists naming the row's normalized
     address, null when none does. Null addresses are never suppressed."""
     keyed = rows.withColumn("_a", normalize_address(email_col))
-    return keyed.join(suppressed, keyed["_a"] == suppressed["address"], "left").drop(
-        "_a", "address"
-    )
+    return look_up(keyed, "_a", suppressed, "address").drop("_a", "address")
 
 
 def suppression_report(rows: DataFrame, wide: DataFrame, columns: list[str],

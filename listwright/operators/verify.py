@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import rules
 from listwright.functions.text import dns_name, normalize_address, strip_ws
-from listwright.operators.common import keep_first
+from listwright.operators.common import keep_first, look_up
 
 def status_of(score: Column) -> Column:
     """'valid' at or above the threshold score, else 'not valid'."""
@@ -67,7 +67,7 @@ def attach_status(rows: DataFrame, statuses: DataFrame, email_col: str = "email"
         raise ValueError("rows already have a status column")
     st = statuses.select(F.col("email").alias("_addr"), "status")
     base = rows.drop("status") if overwrite else rows
-    return base.join(st, base[email_col] == st["_addr"], "left").drop("_addr")
+    return look_up(base, email_col, st, "_addr").drop("_addr")
 
 
 def domain_auth_score(dns_records: DataFrame) -> DataFrame:
