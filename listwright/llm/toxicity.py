@@ -4,8 +4,8 @@ Every pair has a log ratio: its share of all pairs in toxic texts against that i
 ordinary ones, less a discount. Where a pair is rare or doesn't differ by more than
 chance, the ratio of its second word counts, made from the number of different words
 it follows. That number ignores how often copied text repeats a word. Words that are
-rare or don't differ either speak for neither class. The toxic and the ordinary texts counted are equally many,
-which makes the counts comparable.
+rare or don't differ either speak for neither class. All labelled texts are counted. Where
+ordinary ones are more, each weighs less, which makes the counts comparable.
 
 The models grow with the corpus. They are split by word into parts that fit into memory;
 a word and the pairs that end in it share a part, so that the evidence of a document is
@@ -87,7 +87,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  for x in (pairs, words[at], t, n - t)], names=["pair", "word", "t", "o"])
 
 
-def _ratio(all_t: int, all_o: int) -> Column:
+def _ratio(all_t: float, all_o: float) -> Column:
     """log P(toxic) / P(ordinary) of discounted counts with a shared backoff."""
     t, o = F.col("t"), F.col("o")
     shared = (t + o) / F.lit(float(all_t + all_o))
@@ -98,20 +98,19 @@ def _ratio(all_t: int, all_o: int) -> Column:
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float] | None:
-    """(text, toxic) of all toxic documents and as many ordinary ones, and how many
-    ordinary documents each of these stands for."""
+    """(doc_id, text, toxic) of all labelled documents, and what an ordinary one counts
+    for, so that both classes weigh the same."""
     count = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not count.get(0) or not count.get(1):
         return None
-    each = max(1.0, count[0] / count[1])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003 / each)
-    chosen = write_out(labels.where((F.col("toxic") == 1) | drawn), "toxicity-labels")
-    blocks = bloom.blocks_for(chosen.count())
+    labels = write_out(labels, "toxicity-labels")
+    blocks = bloom.blocks_for(count[0] + count[1])
     key = F.xxhash64("doc_id")
-    # Only texts that may be chosen are shuffled for the join.
-    words = bloom.filter_of(bloom.with_slot(chosen, key, blocks))
+    # Only texts that may have a label are shuffled for the join.
+    words = bloom.filter_of(bloom.with_slot(labels, key, blocks))
     maybe = bloom.probe(bloom.with_slot(docs, key, blocks), words, "_maybe").where("_maybe")
-    return write_out(maybe.join(chosen, "doc_id").select("doc_id", "text", "toxic"), "toxicity-texts"), each
+    texts = write_out(maybe.join(labels, "doc_id").select("doc_id", "text", "toxic"), "toxicity-texts")
+    return texts, min(1.0, count[1] / count[0])
 
 
 def train_models(docs: DataFrame, labels: DataFrame) -> Models | None:
@@ -120,22 +119,27 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models | None:
                             labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct())
     if found is None:
         return None
-    texts, each = found
+    texts, weight = found
     counts = texts.select("text", "toxic").mapInArrow(_count_pairs, "pair long, word long, t long, o long")
     pairs = write_out(counts.groupBy("pair", "word").agg(F.sum("t").alias("t"),
                                                          F.sum("o").alias("o")), "toxicity-pairs")
     differ = f"abs(t - o) > {CHANCE} * sqrt(t + o)"
 
     def ratios(counted: DataFrame, pair: Column) -> DataFrame:
-        all_t, all_o = counted.agg(F.sum("t"), F.sum("o")).first()
+        all_t, all_o = map(float, counted.agg(*[
+            F.coalesce(F.sum(F.col(c).cast("decimal(20,6)")), F.lit(0)) for c in ("t", "o")]).first())
         return counted.where(f"t + o >= {MIN_COUNT} and {differ}").select(
-            "word", pair.alias("pair"), _ratio(all_t or 0, all_o or 0).alias("ratio"))
+            "word", pair.alias("pair"), _ratio(all_t, all_o).alias("ratio"))
 
+    # Different words grow slower than texts do. A pair thus counts by its chance to occur
+    # in ordinary texts as many as the toxic ones.
+    occurs = (1 - F.pow(F.lit(1 - weight), F.col("o"))).cast("decimal(20,6)")
     followed = pairs.groupBy("word").agg(F.count_if(F.col("t") > 0).alias("t"),
-                                         F.count_if(F.col("o") > 0).alias("o"))
-    found = write_out(ratios(followed, F.lit(None).cast("long")).union(ratios(pairs, F.col("pair"))),
+                                         F.sum(occurs).cast("double").alias("o"))
+    weighed = pairs.withColumn("o", F.col("o") * weight)
+    found = write_out(ratios(followed, F.lit(None).cast("long")).union(ratios(weighed, F.col("pair"))),
                       "toxicity-ratios")
-    return _fit_curve(Models(found, max(1, -(-found.count() // PART_ENTRIES))), texts, each)
+    return _fit_curve(Models(found, max(1, -(-found.count() // PART_ENTRIES))), texts)
 
 
 def _read_part(models: Models, part: int) -> Part:
@@ -199,12 +203,12 @@ def _with_evidence(rows: DataFrame, models: Models) -> DataFrame:
     return total.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*others, "evidence")
 
 
-def _fit_curve(models: Models, texts: DataFrame, each: float) -> Models:
+def _fit_curve(models: Models, texts: DataFrame) -> Models:
     """Fit the logistic curve to the training documents, counted in narrow bins."""
     bins = F.greatest(F.least(F.rint(F.col("evidence") * 50), F.lit(1000.0)), F.lit(-1000.0))
     rows = _with_evidence(texts, models).groupBy(bins.cast("long").alias("bin"), "toxic").count().toPandas()
     x, y = rows["bin"].to_numpy() / 50, rows["toxic"].to_numpy(float)
-    weight = rows["count"].to_numpy(float) * np.where(y > 0, 1, each)
+    weight = rows["count"].to_numpy(float)
     features, fit = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(50):  # Newton's method; the small penalty keeps it finite
         p = 1 / (1 + np.exp(-np.clip(features @ fit, -30, 30)))

@@ -271,3 +271,12 @@ def test_documents_without_an_id_count_in_token_totals(spark, tmp_path, monkeypa
         str(tmp_path / "documents.parquet"))
     got = [tuple(r) for r in token_totals.total_tokens(spark, str(tmp_path)).collect()]
     assert got == [("a", "en", token_totals.TOKENIZER_FILE, 4, 5)]
+
+
+def test_toxicity_counts_every_labelled_text(spark):
+    # Made-up texts: only one class is rare, and each ordinary text has a word of its own.
+    texts = [(i, f"word{chr(97 + i % 26)}{chr(97 + i // 26)} plain text", 0) for i in range(200)]
+    texts += [(i, "rude text", 1) for i in range(200, 210)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found, weight = toxicity._training_texts(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert found.count() == 210 and weight == 10 / 200
