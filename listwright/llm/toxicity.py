@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from listwright.llm import bloom
 from listwright.llm.words import LETTERS, chunks, cut_words, mix, text_bytes
-from listwright.operators.common import write_out
+from listwright.operators.common import broadcast_if_small, write_out
 
 DISCOUNT = 0.75
 # Counts of the classes differ if their difference exceeds so many standard errors.
@@ -43,6 +43,10 @@ MIN_COUNT = 8
 PART_ENTRIES = 2_000_000
 
 
+# A pair's number starts with that of its second word, so that one column holds both.
+WORD_BITS = 32
+
+
 class Models(NamedTuple):
     """Log ratios (word, pair, ratio) of words, whose pair is null, and of
     pairs; the number of parts they are read in; and the curve."""
@@ -63,10 +67,11 @@ class Part(NamedTuple):
 
 
 def _pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hash of each word with the one before it; a text's first word has none."""
+    """Number of each word with the one before it; a text's first word has none."""
     before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))
     before[first[:-1][first[:-1] < len(words)]] = 0
-    return mix(before * np.uint64(0x9FB21C651E98DF25) + words)
+    low = np.uint64(64 - WORD_BITS)
+    return (words >> low << low) | (mix(before * np.uint64(0x9FB21C651E98DF25) + words) >> np.uint64(WORD_BITS))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,14 +82,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, first = cut_words(data, offsets[i:j + 1], LETTERS)
             if not len(words):
                 continue
-            pairs, at, group = np.unique(_pairs(words, first), return_index=True,
-                                         return_inverse=True)
+            pairs, group = np.unique(_pairs(words, first), return_inverse=True)
             of_toxic = np.repeat(toxic[i:j], np.diff(first))
             n = np.bincount(group, minlength=len(pairs))
             t = np.bincount(group[of_toxic], minlength=len(pairs))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
-                 for x in (pairs, words[at], t, n - t)], names=["pair", "word", "t", "o"])
+                [pa.array(pairs.view(np.int64)), pa.array(t.astype(np.int64)), pa.array((n - t).astype(np.int64))],
+                names=["pair", "t", "o"])
 
 
 def _ratio(all_t: float, all_o: float) -> Column:
@@ -97,48 +101,83 @@ def _ratio(all_t: float, all_o: float) -> Column:
     return F.log(p / q)
 
 
+def _with_class(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, toxic) of all labelled documents, without a shuffle of texts.
+
+    One filter for each class tells which documents have it. Only ids are joined, to list the
+    few documents that the filters misjudge.
+    """
+    classes = {f"_is{c}": labels.where(F.col("toxic") == c).select("doc_id") for c in (0, 1)}
+    blocks = {name: bloom.blocks_for(ids.count()) for name, ids in classes.items()}
+
+    def judged(rows: DataFrame) -> DataFrame:
+        for name, ids in classes.items():
+            key = F.xxhash64("doc_id")
+            words = bloom.filter_of(bloom.with_slot(ids, key, blocks[name]))
+            rows = bloom.probe(bloom.with_slot(rows, key, blocks[name]), words, name)
+        return rows.where("_is0 or _is1")
+
+    docs = docs.where("doc_id is not null")
+    truth = labels.groupBy("doc_id").agg(*[F.max(F.col("toxic") == c).alias(f"_has{c}") for c in (0, 1)])
+    wrong = write_out(
+        judged(docs.select("doc_id").distinct()).join(truth, "doc_id", "left")
+        .select("doc_id", "_is0", "_is1", *[F.coalesce(f"_has{c}", F.lit(False)).alias(f"_has{c}") for c in (0, 1)])
+        .where("_is0 <> _has0 or _is1 <> _has1").select("doc_id", "_has0", "_has1"), "toxicity-misjudged")
+    found = judged(docs).join(broadcast_if_small(wrong), "doc_id", "left")
+    toxic = F.array(*[F.when(F.coalesce(f"_has{c}", f"_is{c}"), F.lit(c)) for c in (0, 1)])
+    return found.select("doc_id", "text", F.explode(F.array_compact(toxic)).alias("toxic"))
+
+
 def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float] | None:
     """(doc_id, text, toxic) of all labelled documents, and what an ordinary one counts
     for, so that both classes weigh the same."""
     count = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not count.get(0) or not count.get(1):
         return None
-    labels = write_out(labels, "toxicity-labels")
-    blocks = bloom.blocks_for(count[0] + count[1])
-    key = F.xxhash64("doc_id")
-    # Only texts that may have a label are shuffled for the join.
-    words = bloom.filter_of(bloom.with_slot(labels, key, blocks))
-    maybe = bloom.probe(bloom.with_slot(docs, key, blocks), words, "_maybe").where("_maybe")
-    texts = write_out(maybe.join(labels, "doc_id").select("doc_id", "text", "toxic"), "toxicity-texts")
-    return texts, min(1.0, count[1] / count[0])
+    return _with_class(docs, labels), min(1.0, count[1] / count[0])
+
+
+def _count(texts: DataFrame, weight: float) -> DataFrame:
+    """(word, pair, t, o, weighed, after_t, after_o): counts of the pairs that are frequent and
+    differ, and for each word, with a null pair, those of all its other pairs together.
+
+    `after_t` and `after_o` tell how many different words the word follows. Most pairs are
+    rare. They are added up as soon as they are counted, and never written.
+    """
+    counts = texts.select("text", "toxic").mapInArrow(_count_pairs, "pair long, t long, o long")
+    pairs = counts.groupBy("pair").agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
+    # Different words grow slower than texts do. A pair thus counts by its chance to occur
+    # in ordinary texts as many as the toxic ones.
+    occurs = 1 - F.pow(F.lit(1 - weight), F.col("o"))
+    speaks = _differ("t", f"o * {weight!r}D")
+    return pairs.select(
+        F.shiftright("pair", 64 - WORD_BITS).alias("word"), F.when(F.expr(speaks), F.col("pair")).alias("pair"),
+        "t", "o", (F.col("o") * weight).cast("decimal(20,6)").alias("weighed"),
+        (F.col("t") > 0).cast("long").alias("after_t"), occurs.cast("decimal(20,6)").alias("after_o"),
+    ).groupBy("word", "pair").agg(*[F.sum(c).alias(c) for c in ("t", "o", "weighed", "after_t", "after_o")])
+
+
+def _differ(t: str, o: str) -> str:
+    return f"{t} + {o} >= {MIN_COUNT} and abs({t} - {o}) > {CHANCE} * sqrt({t} + {o})"
 
 
 def train_models(docs: DataFrame, labels: DataFrame) -> Models | None:
     """Models from docs (doc_id, text) and labels (doc_id, toxic: 0 or 1)."""
-    found = _training_texts(docs.select("doc_id", "text"),
-                            labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct())
+    labels = write_out(labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct(), "toxicity-labels")
+    found = _training_texts(docs.select("doc_id", "text"), labels)
     if found is None:
         return None
     texts, weight = found
-    counts = texts.select("text", "toxic").mapInArrow(_count_pairs, "pair long, word long, t long, o long")
-    pairs = write_out(counts.groupBy("pair", "word").agg(F.sum("t").alias("t"),
-                                                         F.sum("o").alias("o")), "toxicity-pairs")
-    differ = f"abs(t - o) > {CHANCE} * sqrt(t + o)"
+    counted = write_out(_count(texts, weight), "toxicity-counts")
+    pairs = counted.where("pair is not null").select("word", "pair", "t", (F.col("o") * weight).alias("o"))
+    words = counted.groupBy("word").agg(F.sum("after_t").alias("t"), F.sum("after_o").cast("double").alias("o")
+                                        ).select("word", F.lit(None).cast("long").alias("pair"), "t", "o")
 
-    def ratios(counted: DataFrame, pair: Column) -> DataFrame:
-        all_t, all_o = map(float, counted.agg(*[
-            F.coalesce(F.sum(F.col(c).cast("decimal(20,6)")), F.lit(0)) for c in ("t", "o")]).first())
-        return counted.where(f"t + o >= {MIN_COUNT} and {differ}").select(
-            "word", pair.alias("pair"), _ratio(all_t, all_o).alias("ratio"))
+    def ratios(rows: DataFrame, t: str, o: str) -> DataFrame:
+        all_t, all_o = (float(x or 0) for x in counted.agg(F.sum(t), F.sum(o)).first())
+        return rows.where(_differ("t", "o")).select("word", "pair", _ratio(all_t, all_o).alias("ratio"))
 
-    # Different words grow slower than texts do. A pair thus counts by its chance to occur
-    # in ordinary texts as many as the toxic ones.
-    occurs = (1 - F.pow(F.lit(1 - weight), F.col("o"))).cast("decimal(20,6)")
-    followed = pairs.groupBy("word").agg(F.count_if(F.col("t") > 0).alias("t"),
-                                         F.sum(occurs).cast("double").alias("o"))
-    weighed = pairs.withColumn("o", F.col("o") * weight)
-    found = write_out(ratios(followed, F.lit(None).cast("long")).union(ratios(weighed, F.col("pair"))),
-                      "toxicity-ratios")
+    found = write_out(ratios(words, "after_t", "after_o").union(ratios(pairs, "t", "weighed")), "toxicity-ratios")
     return _fit_curve(Models(found, max(1, -(-found.count() // PART_ENTRIES))), texts)
 
 
@@ -147,7 +186,7 @@ def _read_part(models: Models, part: int) -> Part:
 
     def table(found: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
         read = found.select(key, "ratio").toPandas()
-        hashes = read[key].to_numpy(np.int64).view(np.uint64)
+        hashes = read[key].to_numpy(np.int64)
         order = np.argsort(hashes)
         return hashes[order], read["ratio"].to_numpy(float)[order]
 
@@ -159,8 +198,9 @@ def _evidence(part: Part, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     words, first = cut_words(data, offsets, LETTERS)
     total = np.zeros(len(words) + 1)
     if len(words):
-        known, ratio = _look_up(part.words, part.word_ratios, words)
-        of_pair, pair_ratio = _look_up(part.pairs, part.pair_ratios, _pairs(words, first))
+        pairs = _pairs(words, first).view(np.int64)
+        known, ratio = _look_up(part.words, part.word_ratios, pairs >> (64 - WORD_BITS))
+        of_pair, pair_ratio = _look_up(part.pairs, part.pair_ratios, pairs)
         np.cumsum(np.where(of_pair, pair_ratio, np.where(known, ratio, 0.0)), out=total[1:])
     return (total[first[1:]] - total[first[:-1]]) / np.sqrt(np.maximum(np.diff(first), 1))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listwright.llm import (
     exact, language, leaks, mixing, personal, repeats, similar, token_totals, toxicity, urls,
 )
+from listwright.operators import common
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score int"
 
@@ -280,3 +281,21 @@ def test_toxicity_counts_every_labelled_text(spark):
     rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     found, weight = toxicity._training_texts(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
     assert found.count() == 210 and weight == 10 / 200
+
+
+def test_toxicity_training_writes_neither_texts_nor_rare_pairs(spark, monkeypatch):
+    # Made-up texts: two frequent words, and many that occur once.
+    texts = [(i, " ".join([("calm", "rude")[i % 2]] * 3 + [f"w{i}x{k}" for k in range(40)]), i % 2)
+             for i in range(60)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    written = []
+
+    def record(df, job):
+        written.append(common.write_out(df, job))
+        return written[-1]
+
+    monkeypatch.setattr(toxicity, "write_out", record)
+    models = toxicity.train_models(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    pairs = [table.where("pair is not null").count() for table in written if "pair" in table.columns]
+    assert models.ratios.count() > 0 and max(pairs) < 10
+    assert not any("text" in table.columns for table in written)
