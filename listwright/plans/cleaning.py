@@ -9,7 +9,7 @@ from listwright.functions import rules
 from listwright.functions.text import after_at, email_domain, normalize_address
 from listwright.operators import clean as C
 from listwright.operators.analyze import top_n
-from listwright.operators.common import broadcast_if_small, keep_first, write_out
+from listwright.operators.common import broadcast_if_small, drop_copies, keep_first, write_out
 from listwright.operators.typos import suggest_domains
 from listwright.plans.sql_common import (
     BLOCK_LISTS_CTE, MX_CTE, PATTERN, STAGED_CTE, contact_cols_with, norm,
@@ -290,7 +290,7 @@ def recover_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     lists = C.block_lists(spark, t.block_rules)
-    rows = t.contact_rows.dropDuplicates(["row_id"])
+    rows = drop_copies(t.contact_rows)
     for column, out in (("email", "_email"), ("alt_email", "_alt")):
         usable = F.col("check").isNull() & ~F.col("a").isin(*rules.PLACEHOLDER_ADDRESSES)
         rows = C.row_checks(rows, lists, column).withColumn(out, F.when(usable, F.col("a"))).drop("a", "check")
@@ -302,12 +302,17 @@ def recover_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = write_out(keep_first(rows.where("_person IS NOT NULL AND _email IS NOT NULL"), ["_person"],
                                   [F.desc("row_id")]).select("_person", F.col("_email").alias("_other"),
                                                              F.col("row_id").alias("_from")), "recover_addresses")
-    found = write_out(rows.join(latest, "_person", "left"), "recover_addresses")
+    # Only rows that need another row's address are joined; all others stay where they are.
+    needed = rows.where("_email IS NULL")
+    asks = F.col("_alt").isNull() & F.col("_person").isNotNull()
+    found = write_out(needed.where(asks).join(latest, "_person", "left").unionByName(
+        needed.where(~asks), allowMissingColumns=True), "recover_addresses")
     recovered = F.coalesce("_alt", "_other")
-    found.select(*[F.when(F.col("_email").isNull(), F.coalesce(recovered, "email")).otherwise(F.col("email"))
-                   .alias(c) if c == "email" else F.col(c) for c in t.contact_rows.columns]).write.parquet(
+    columns = t.contact_rows.columns
+    rows.where("_email IS NOT NULL").select(*columns).unionByName(found.select(*[
+        F.coalesce(recovered, "email").alias(c) if c == "email" else F.col(c) for c in columns])).write.parquet(
         new_run_dir(spark, "recovered_list"))
-    return found.where("_email IS NULL").select(
+    return found.select(
         "row_id", "email", recovered.alias("recovered"),
         F.when(F.col("_alt").isNotNull(), "alt_email").when(F.col("_other").isNotNull(), "person").alias("source"),
         F.when(F.col("_alt").isNull(), F.col("_from")).alias("source_row_id"))

@@ -4,7 +4,7 @@ import gc
 import weakref
 
 from listwright.operators import common
-from listwright.plans import splitting
+from listwright.plans import cleaning, splitting
 from listwright.sources.workbooks import build_workbook
 
 
@@ -42,3 +42,17 @@ def test_rows_with_a_category_are_written_once(spark, sf0001, monkeypatch):
     found = splitting.complete_categories(spark, sf0001)
     assert found.count() == found.select("row_id").distinct().count()
     assert sum(wide) == 0
+
+
+def test_only_rows_without_a_usable_address_are_joined(spark, sf0001, monkeypatch):
+    joined = []
+
+    def record(df, job):
+        table = common.write_out(df, job)
+        if {"_other", "notes"} <= set(table.columns):
+            joined.append(table.where("_email is not null").count())
+        return table
+
+    monkeypatch.setattr(cleaning, "write_out", record)
+    assert not cleaning.recover_addresses(spark, sf0001).isEmpty()
+    assert joined == [0]
