@@ -41,4 +41,4 @@ def test_hot_addresses_are_split(spark, low_limits):
     assert _split(match.tag_suppressed(rows, match.suppressed_addresses(rows, ["email"])))
     assert _split(match.merge_by_email(rows.select("row_id", "email"), rows.select("email", "notes")))
     keys = rows.select(F.col("row_id").alias("id"), F.col("email").alias("key"))
-    assert _split(link.star_edges(keys))
+    assert _split(keys.join(link.key_centers(keys), "key"))
