@@ -2,8 +2,10 @@
 
 import random
 import re
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,15 @@ def test_similar_groups(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _expected(texts, 5, 75)
 
 
+def test_signatures_move_in_packed_rows(docs):
+    """Hundreds of signatures for each text make at most one row for each task and bucket."""
+    sign = partial(similar._sign, common=np.zeros(0, np.uint64), buckets=16)
+    rows = docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(sign, "bucket long, pairs binary").collect()
+    pairs = np.concatenate([np.frombuffer(r.pairs, np.uint64) for r in rows]).reshape(-1, 2)
+    assert len(rows) <= 16 * docs.rdd.getNumPartitions() < len(pairs)
+    assert all((np.frombuffer(r.pairs, np.uint64)[::2] % np.uint64(16) == r.bucket).all() for r in rows)
+
+
 def test_drop_similar_keeps_one_of_each_group(docs, texts):
     firsts = {first for _, first in _expected(texts, 5, 75).values()}
     kept = similar.drop_similar(docs)
